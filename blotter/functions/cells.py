@@ -13,7 +13,7 @@ before any number is read, and calendar days are checked arithmetically, so
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.columns import YEARS
@@ -146,31 +146,27 @@ TAGS = [
 FULL_ONLY = {"NA", "999", "99", "NaN", "Bool"}
 
 
-def cell_tag(c: str | Column, cascade: str = "full", years: tuple[int, int] = YEARS) -> Column:
-    """Base-type tag of a raw cell by the first-match cascade of `TAGS`.
+def shape_signature(t: Column) -> Column:
+    """The text with every digit written as 9: `12/31/2010` becomes `99/99/9999`."""
+    return F.translate(t, "0123456789", "9999999999")
 
-    Empty: blank. NA: untrimmed `N/A` or `UNSPECIFIED`, any case. `999`, `99`:
-    exactly that text. NaN, NULL: `nan`, `null`, any case. Bool: `true`,
-    `false`, any case. On the trimmed text then: `MM/dd/yyyy` shapes (month
-    00-12, day 00-31, calendar unchecked) are `date` inside the year window,
-    `OutDate` for 1900 to the year before it or the year after it, and
-    `WayODate` for other years; `HH:mm:ss` with hour 00-23 is `time` and hour
-    24 is `24hTime`; decimal numbers are `int` when within 1e-7 of their
-    truncation, else `float`; `(...)` holding a comma is `tuple`; the rest is
-    `str`. `cascade="short"` skips NA, 999, 99, NaN and Bool.
-    """
-    raw = _col(c)
-    t = trimmed(raw)
-    low = F.lower(raw)
+
+def _number_candidate(t: Column) -> Column:
+    # Cheap gate before the number pattern: only digits, sign, point and exponent.
+    return (F.length(t) > 0) & (F.length(F.translate(t, "0123456789+-.eE", "")) == 0)
+
+
+def _tag_cascade(raw: Column, t: Column, low: Column, sig: Column, x: Column, cascade: str,
+                 years: tuple[int, int]) -> Column:
     lo, hi = years
-    m, d, y = _digits(t, 1, 2), _digits(t, 4, 2), _digits(t, 7, 4)
-    date_shape = t.rlike(DATE_SHAPE) & m.between(0, 12) & d.between(0, 31)
-    hh, mm, ss = _digits(t, 1, 2), _digits(t, 4, 2), _digits(t, 7, 2)
-    clock = t.rlike(TIME_SHAPE) & (mm <= 59) & (ss <= 59)
-    number = parse_number(t)
+    a, b = _digits(t, 1, 2), _digits(t, 4, 2)
+    y, s = _digits(t, 7, 4), _digits(t, 7, 2)
+    date_shape = (sig == "99/99/9999") & (a <= 12) & (b <= 31)
+    clock = (sig == "99:99:99") & (b <= 59) & (s <= 59)
+    integral = F.abs(x - F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))) < 1e-7
 
     steps: list[tuple[str, Column]] = [
-        ("Empty", blank(raw)),
+        ("Empty", raw.isNull() | (F.length(t) == 0)),
         ("NA", low.isin("n/a", "unspecified")),
         ("999", raw == "999"),
         ("99", raw == "99"),
@@ -180,10 +176,10 @@ def cell_tag(c: str | Column, cascade: str = "full", years: tuple[int, int] = YE
         ("date", date_shape & y.between(lo, hi)),
         ("OutDate", date_shape & (y.between(1900, lo - 1) | (y == hi + 1))),
         ("WayODate", date_shape),
-        ("time", clock & (hh <= 23)),
-        ("24hTime", clock & (hh == 24)),
-        ("int", number.isNotNull() & is_integral_number(t)),
-        ("float", t.rlike(NUMBER_SHAPE)),
+        ("time", clock & (a <= 23)),
+        ("24hTime", clock & (a == 24)),
+        ("int", x.isNotNull() & integral),
+        ("float", _number_candidate(t) & t.rlike(NUMBER_SHAPE)),
         ("tuple", t.startswith("(") & t.endswith(")") & t.contains(",")),
     ]
     if cascade == "short":
@@ -194,3 +190,56 @@ def cell_tag(c: str | Column, cascade: str = "full", years: tuple[int, int] = YE
     for tag, cond in steps[1:]:
         expr = expr.when(cond, F.lit(tag))
     return expr.otherwise(F.lit("str"))
+
+
+def cell_tag(c: str | Column, cascade: str = "full", years: tuple[int, int] = YEARS) -> Column:
+    """Base-type tag of a raw cell by the first-match cascade of `TAGS`.
+
+    Empty: blank. NA: untrimmed `N/A` or `UNSPECIFIED`, any case. `999`, `99`:
+    exactly that text. NaN, NULL: `nan`, `null`, any case. Bool: `true`,
+    `false`, any case. On the trimmed text then: `MM/dd/yyyy` shapes (month
+    00-12, day 00-31, calendar unchecked) are `date` inside the year window,
+    `OutDate` for 1900 to the year before it or the year after it, and
+    `WayODate` for other years; `HH:mm:ss` with hour 00-23 is `time` and hour
+    24 is `24hTime`; decimal numbers are `int` when within 1e-7 of their
+    truncation, else `float`; `(...)` holding a comma is `tuple`; the rest is
+    `str`. `cascade="short"` skips NA, 999, 99, NaN and Bool.
+
+    For many columns at once use `with_cell_tags`, which compiles to far
+    smaller code.
+    """
+    raw = _col(c)
+    t = trimmed(raw)
+    return _tag_cascade(raw, t, F.lower(raw), shape_signature(t), parse_number(t), cascade, years)
+
+
+def with_cell_tags(df: DataFrame, cols: list[str], keep: list[str], cascade: str = "full",
+                   years: tuple[int, int] = YEARS, suffix: str = "") -> DataFrame:
+    """Select `keep` plus the tag of each column in `cols` (named `<col><suffix>`).
+
+    The work is staged in three projections: trimmed and lower-cased text,
+    then the parsed number, then the cascade over those columns. Spark keeps
+    the stages apart because each intermediate column is used several times,
+    so every cell is trimmed and parsed once and the generated code of each
+    stage stays small, however many columns are tagged.
+    """
+    n = len(cols)
+    s1 = df.select(
+        *keep,
+        *[F.col(c).alias(f"_r{i}") for i, c in enumerate(cols)],
+        *[trimmed(c).alias(f"_t{i}") for i, c in enumerate(cols)],
+        *[F.lower(c).alias(f"_l{i}") for i, c in enumerate(cols)],
+    )
+    s2 = s1.select(
+        *keep,
+        *[F.col(f"_{k}{i}") for k in "rtl" for i in range(n)],
+        *[shape_signature(F.col(f"_t{i}")).alias(f"_s{i}") for i in range(n)],
+        *[F.when(_number_candidate(F.col(f"_t{i}")) & F.col(f"_t{i}").rlike(NUMBER_SHAPE),
+                 _finite(F.col(f"_t{i}").try_cast("double"))).alias(f"_x{i}") for i in range(n)],
+    )
+    return s2.select(*keep, *[
+        _tag_cascade(F.col(f"_r{i}"), F.col(f"_t{i}"), F.col(f"_l{i}"), F.col(f"_s{i}"), F.col(f"_x{i}"),
+                     cascade, years)
+        .alias(f"{c}{suffix}")
+        for i, c in enumerate(cols)
+    ])

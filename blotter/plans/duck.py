@@ -84,3 +84,35 @@ def point_part(c: str, i: int) -> str:
 def date_valid(start: str = "CMPLNT_FR_DT", end: str = "CMPLNT_TO_DT") -> str:
     """Both dates good and start <= end."""
     return f"({good_date(start)} <= {good_date(end)})"
+
+
+def tag(c: str, years: tuple[int, int] = YEARS) -> str:
+    """Base-type tag of a raw cell by the full first-match cascade."""
+    t, low = trim(c), f"lower({c})"
+    lo, hi = years
+    a, b, y = (f"TRY_CAST(substr({t}, {p}, {n}) AS INTEGER)" for p, n in ((1, 2), (4, 2), (7, 4)))
+    s2 = f"TRY_CAST(substr({t}, 7, 2) AS INTEGER)"
+    date_shape = f"regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND {a} <= 12 AND {b} <= 31"
+    clock = f"regexp_full_match({t}, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') AND {b} <= 59 AND {s2} <= 59"
+    x = number(c)
+    return f"""(CASE
+      WHEN {blank(c)} THEN 'Empty'
+      WHEN {low} IN ('n/a', 'unspecified') THEN 'NA'
+      WHEN {c} = '999' THEN '999'
+      WHEN {c} = '99' THEN '99'
+      WHEN {low} = 'nan' THEN 'NaN'
+      WHEN {low} = 'null' THEN 'NULL'
+      WHEN {low} IN ('true', 'false') THEN 'Bool'
+      WHEN {date_shape} THEN CASE WHEN {y} BETWEEN {lo} AND {hi} THEN 'date'
+           WHEN {y} BETWEEN 1900 AND {lo - 1} OR {y} = {hi + 1} THEN 'OutDate' ELSE 'WayODate' END
+      WHEN {clock} AND {a} <= 23 THEN 'time'
+      WHEN {clock} AND {a} = 24 THEN '24hTime'
+      WHEN {x} IS NOT NULL AND abs({x} - trunc({x})) < 1e-7 THEN 'int'
+      WHEN regexp_full_match({t}, '{NUMBER_RE}') THEN 'float'
+      WHEN starts_with({t}, '(') AND ends_with({t}, ')') AND contains({t}, ',') THEN 'tuple'
+      ELSE 'str' END)"""
+
+
+def long_union(cols: list[str], expr, table: str = "complaints", extra: str = "") -> str:
+    """UNION ALL of one SELECT per column: `expr(c)` gives the select list for column c."""
+    return "\nUNION ALL\n".join(f"SELECT '{c}' AS column_name, {expr(c)} FROM {table} {extra}" for c in cols)

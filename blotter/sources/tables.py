@@ -94,6 +94,20 @@ def read_complaints(spark: SparkSession, path: str, fmt: str | None = None) -> D
     raise ValueError(f"unknown format {fmt!r}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A large export arrives in many splits and is left alone. A file written
+    as one block yields a single split, which would leave all but one core
+    idle for the parsing and tagging that follow; a round-robin repartition
+    puts every core to work for the price of one shuffle of a small input.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def complaints(spark: SparkSession, folder: str) -> DataFrame:
     """The complaint export stored as `complaints.parquet` in `folder`, as raw text."""
-    return read_complaints(spark, table_path(folder, "complaints"), "parquet")
+    return spread(read_complaints(spark, table_path(folder, "complaints"), "parquet"))
