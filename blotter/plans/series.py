@@ -259,3 +259,14 @@ r AS (SELECT code, count(*) AS n,
       FROM pairs GROUP BY code)
 SELECT code, n, r, CAST(row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, code) AS INTEGER) AS rank FROM r
 """
+
+
+def daily_totals_kernel_ridge_fit(spark: SparkSession, folder: str, years: tuple[int, int] = (2009, 2015),
+                                  gamma: float = 1.0, alpha: float = 1.0) -> DataFrame:
+    """Kernel ridge fit of daily totals on day position within the years; fitted values per day."""
+    from blotter.operators.ridge import kernel_ridge_fit, with_positions
+
+    daily = _daily(spark, folder).filter(F.year("date").between(*years))
+    series = with_positions(daily, "date")
+    return kernel_ridge_fit(series, "x", "count", gamma=gamma, alpha=alpha).select(
+        "date", "x", "count", "fitted")
