@@ -85,7 +85,9 @@ def pearson_aggs(x: str, y: str) -> list[Column]:
     n = F.count_if(both)
     sx, sy = F.stddev_samp(xv), F.stddev_samp(yv)
     r = F.when(n >= 2, F.try_divide(F.covar_samp(xv, yv), F.when((sx != 0) & (sy != 0), sx * sy)))
-    return [n.cast("bigint").alias("n"), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r")]
+    # Clamp rounding just past +-1; greatest and least skip nulls, so keep null r null.
+    clamped = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    return [n.cast("bigint").alias("n"), clamped.alias("r")]
 
 
 def pearson_test(df: DataFrame, x: str, y: str, by: list[str] | tuple = ()) -> DataFrame:

@@ -8,6 +8,8 @@ storage that every executor and the driver can reach.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,15 +17,23 @@ OUTPUT_SETTING = "blotter.output.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when the session names none."""
+    """The session's checkpoint folder.
+
+    A cluster must name one in `spark.checkpoint.dir`, on storage every node
+    can reach; without it the jobs refuse to run. Only a local-mode session
+    without one gets a fresh folder of its own on this machine.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder on shared storage; "
-            "jobs write their results and stream state there"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder on shared storage; "
+                "jobs write their results and stream state there"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -32,6 +32,8 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("blotter-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
