@@ -200,3 +200,7 @@ WHERE len(invalid_columns) > 0
 REDELIMIT_COMPLAINTS_SQL = "SELECT CMPLNT_NUM, " + ", ".join(
     f"nullif({c}, '') AS {c}" for c in CELL_COLUMNS
 ) + " FROM complaints"
+
+QUARANTINE_CLEAN_ROWS_SQL = f"""
+SELECT * FROM complaints WHERE NOT list_contains([{', '.join(_status_sql(c) for c in CELL_COLUMNS)}], 'INVALID')
+"""
