@@ -63,17 +63,13 @@ def _days_in_month(y: Column, m: Column) -> Column:
     )
 
 
-def parse_date(c: str | Column) -> Column:
-    """Date of a `MM/dd/yyyy` cell that names a real calendar day, any year.
-
-    The cell is trimmed first. Month and day must have two digits; year 0000
-    does not exist in the calendar and gives null, as does any other text.
-    """
+def _date_of(c: str | Column, years: tuple[int, int] | None) -> Column:
     t = trimmed(c)
     m, d, y = _digits(t, 1, 2), _digits(t, 4, 2), _digits(t, 7, 4)
+    year_ok = (y >= 1) if years is None else y.between(years[0], years[1])
     ok = (
         t.rlike(DATE_SHAPE)
-        & (y >= 1)
+        & year_ok
         & m.between(1, 12)
         & (d >= 1)
         & (d <= _days_in_month(y, m))
@@ -81,15 +77,27 @@ def parse_date(c: str | Column) -> Column:
     return F.when(ok, F.make_date(y, m, d))
 
 
+def parse_date(c: str | Column) -> Column:
+    """Date of a `MM/dd/yyyy` cell that names a real calendar day, any year.
+
+    The cell is trimmed first. Month and day must have two digits; year 0000
+    does not exist in the calendar and gives null, as does any other text.
+    """
+    return _date_of(c, None)
+
+
 def in_years(d: Column, years: tuple[int, int] = YEARS) -> Column:
     """True when a date lies in the inclusive year window; null for null."""
     return F.year(d).between(years[0], years[1])
 
 
 def good_date(c: str | Column, years: tuple[int, int] = YEARS) -> Column:
-    """Date of a cell that is a real `MM/dd/yyyy` day inside the year window, else null."""
-    d = parse_date(c)
-    return F.when(in_years(d, years), d)
+    """Date of a cell that is a real `MM/dd/yyyy` day inside the year window, else null.
+
+    The year is tested on the text before the date is built, so the cell is
+    parsed once.
+    """
+    return _date_of(c, years)
 
 
 def parse_time(c: str | Column) -> Column:

@@ -86,7 +86,7 @@ def date_valid(start: str = START_DATE, end: str = END_DATE, years: tuple[int, i
     With `keep_open`, a blank end date also passes when the start is good.
     """
     s, e = good_date(start, years), good_date(end, years)
-    ok = s.isNotNull() & e.isNotNull() & (s <= e)
+    ok = F.coalesce(s <= e, F.lit(False))
     if keep_open:
         ok = ok | (s.isNotNull() & blank(end))
     return ok
@@ -102,8 +102,11 @@ def instant_valid(years: tuple[int, int] = YEARS) -> Column:
     """Both dates and times are good and the start instant is not after the end instant."""
     s, e = good_date(START_DATE, years), good_date(END_DATE, years)
     st, et = parse_time(START_TIME), parse_time(END_TIME)
-    known = s.isNotNull() & e.isNotNull() & st.isNotNull() & et.isNotNull()
-    return known & ((s < e) | ((s == e) & (st <= et)))
+    # Seconds since an epoch order (date, time) instants in one comparison;
+    # a null part makes the comparison null, which the filter drops.
+    start = F.unix_date(s).cast("long") * 86400 + st
+    end = F.unix_date(e).cast("long") * 86400 + et
+    return F.coalesce(start <= end, F.lit(False))
 
 
 def filter_valid_instants(df: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
