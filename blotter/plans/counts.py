@@ -2,7 +2,7 @@
 
 Every job reads the raw export from `folder`, filters and parses in the scan
 stage, aggregates with one partial-then-final shuffle of the count keys, and
-writes its result where the contract of the job asks for a file. Counts keyed
+writes its result to a file where the job delivers one. Counts keyed
 by calendar buckets and codes are bounded by the calendar and the code list,
 so the single ordered exports stay small at any input size.
 """
