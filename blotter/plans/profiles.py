@@ -54,10 +54,9 @@ def complaints_joined_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DEFAULT_AD_HOC_SQL = """
-SELECT cal.year, tags.CMPLNT_FR_DT AS start_tag, count(*) AS n
-FROM complaint_calendar cal JOIN complaint_tags tags
-  ON cal.CMPLNT_NUM = tags.CMPLNT_NUM
-GROUP BY cal.year, tags.CMPLNT_FR_DT
+SELECT CMPLNT_FR_DT AS start_tag, CMPLNT_TO_DT AS end_tag, count(*) AS n
+FROM complaint_tags
+GROUP BY CMPLNT_FR_DT, CMPLNT_TO_DT
 """
 
 
@@ -72,7 +71,8 @@ def register_views(spark: SparkSession, folder: str) -> None:
 def ad_hoc_sql_views(spark: SparkSession, folder: str, sql: str = DEFAULT_AD_HOC_SQL) -> DataFrame:
     """Register the complaint, tag and calendar views and run a user's SQL over them.
 
-    The default statement counts complaints per start year and start-date tag.
+    The default statement counts complaints per pair of start-date and
+    end-date tags.
     """
     register_views(spark, folder)
     return spark.sql(sql)

@@ -24,16 +24,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     without one gets a fresh folder of its own on this machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    root = sc.getCheckpointDir() if sc is not None else None
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder on shared storage; "
                 "jobs write their results and stream state there"
             )
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
-        root = spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

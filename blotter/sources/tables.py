@@ -102,10 +102,13 @@ def spread(df: DataFrame) -> DataFrame:
     idle for the parsing and tagging that follow; a round-robin repartition
     puts every core to work for the price of one shuffle of a small input.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def complaints(spark: SparkSession, folder: str) -> DataFrame:
