@@ -129,7 +129,9 @@ def group_estimates(stats: DataFrame) -> DataFrame:
     A stratum is dealt into parts of about PART_ROWS rows by a hash; the estimates of its parts are averaged.
     """
     parts = stats.groupBy("stratum").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
-    dealt = stats.join(parts, "stratum").select("stratum", "v", F.pmod(F.xxhash64("doc_id", "v"), "parts").alias("part"))
+    # One key for both, or Spark would keep a whole stratum in the task that the join put it in.
+    part = F.xxhash64("stratum", F.pmod(F.xxhash64("doc_id", "v"), "parts"))
+    dealt = stats.join(parts, "stratum").select("stratum", "v", part.alias("part"))
 
     def run(table: pa.Table) -> pa.Table:
         rows = np.array(table.column("v").to_pylist())
@@ -137,7 +139,7 @@ def group_estimates(stats: DataFrame) -> DataFrame:
         return pa.table({"stratum": table.column("stratum")[:1], "n": [len(rows)],
                          "estimate": [np.r_[location, spread.ravel()].tolist()]})
 
-    found = dealt.groupBy("stratum", "part").applyInArrow(run, "stratum bigint, n bigint, estimate array<double>")
+    found = dealt.groupBy("part").applyInArrow(run, "stratum bigint, n bigint, estimate array<double>")
     return found.groupBy("stratum").agg(F.sum("n").alias("n"), F.array(*[
         F.sum(F.col("estimate")[i] * F.col("n")) / F.sum("n") for i in range(SIZE + SIZE * SIZE)]).alias("estimate"))
 
