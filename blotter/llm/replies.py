@@ -69,16 +69,17 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     equal scope and id share their place.
 
     A quote is shorter than the message around it, so links never form a circle. The way to the
-    first message doubles in length with each step.
+    first message doubles in length with each step, for those messages that have not reached it.
     """
     links = stored(link_quotes(messages), "links")
-    ways = links.select("scope", "id", F.col("parent").alias("up"), F.lit(1).alias("depth"))
+    ways = links.select("scope", "id", F.col("parent").alias("up"), F.lit(1).alias("depth"), F.lit(True).alias("open"))
     while True:
         above = ways.select(F.col("scope").alias("s"), F.col("id").alias("i"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        joined = ways.join(above, F.col("scope").eqNullSafe(F.col("s")) & (F.col("up") == F.col("i")), "left")
-        ways = stored(joined.select("scope", "id", F.coalesce("next", "up").alias("up"), (
-            F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("more").isNotNull().alias("moved")), "ways")
-        if ways.where("moved").isEmpty():
+        longer = ways.where("open").join(above, F.col("scope").eqNullSafe(F.col("s")) & (F.col("up") == F.col("i")), "left").select(
+            "scope", "id", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("more").isNotNull().alias("open"))
+        ways = stored(longer.union(ways.where("not open")), "ways")
+        if ways.where("open").isEmpty():
             break
     placed = links.select(F.col("scope").alias("s"), F.col("id").alias("i"), "parent").join(
         ways.select(F.col("scope").alias("s2"), F.col("id").alias("i2"), "up", "depth"),
