@@ -125,7 +125,7 @@ def align(text: bytes, other: bytes) -> list[tuple[int, int, int]]:
     """What of `text` recurs in `other` in the same order: (first byte, last byte, words) of each stretch.
 
     Shingles that occur once in both texts are matched, and the longest rising row of matches is
-    the alignment. Stretches join as long as SIMILARITY of their words recur.
+    the alignment. Stretches join as long as SIMILARITY of their words recur, those between them included.
     """
     words = split_words([text, other])
     hashes, edge = words.hashes(), int(words.edges[1])
@@ -144,23 +144,28 @@ def align(text: bytes, other: bytes) -> list[tuple[int, int, int]]:
         ends[at:at + 1], tails[at:at + 1] = [place], [k]
     row, k = [], tails[-1] if tails else -1
     while k >= 0:
-        row.append(int(here[k]))
+        row.append((int(here[k]), there[k]))
         k = before[k]
-    found: list[list[int]] = []  # first word, end, words that recur
-    for first in reversed(row):
-        end = first + SHINGLE_WORDS
-        if found and first <= found[-1][1]:
-            found[-1][2] += end - found[-1][1]
-            found[-1][1] = end
-        else:
-            found.append([first, end, SHINGLE_WORDS])
+    found: list[list[int]] = []  # first word, end, words that recur, and the first word and end in the other text
+    for first, place in reversed(row):
+        last = found[-1] if found else None
+        if last and first <= last[1] and place - first == last[4] - last[1]:
+            last[2] += first + SHINGLE_WORDS - last[1]
+            last[1], last[4] = first + SHINGLE_WORDS, place + SHINGLE_WORDS
+        elif not last or first >= last[1]:
+            found.append([first, first + SHINGLE_WORDS, SHINGLE_WORDS, place, place + SHINGLE_WORDS])
     joined: list[list[int]] = []
     for part in found:
-        while joined and joined[-1][2] + part[2] >= SIMILARITY * (part[1] - joined[-1][0]):
-            last = joined.pop()
-            part = [last[0], part[1], last[2] + part[2]]
+        while joined:
+            last = joined[-1]
+            between = hashes[last[1]:part[0]], hashes[edge + last[4]:edge + part[3]]
+            same = min(int(np.isin(*between).sum()), len(between[1]))
+            if last[2] + same + part[2] < SIMILARITY * (part[1] - last[0]):
+                break
+            part = [last[0], part[1], last[2] + same + part[2], last[3], part[4]]
+            joined.pop()
         joined.append(part)
-    return [(int(words.starts[a]), int(words.ends[b - 1]), b - a) for a, b, _ in joined]
+    return [(int(words.starts[x[0]]), int(words.ends[x[1] - 1]), x[1] - x[0]) for x in joined]
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -173,7 +178,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     found = stored(seeds(docs), "seeds")
     one = F.min(F.struct("key", "word", "start", "end"))
-    shared = found.groupBy("hash").agg(one.alias("first"), F.max("key").alias("last")).where("first.key <> last")
+    # Stored, so that both sides of the join come straight from a shuffle and Spark can split a very common seed.
+    shared = stored(found.groupBy("hash").agg(one.alias("first"), F.max("key").alias("last")).where("first.key <> last"), "shared")
     matches = found.join(shared, "hash").where(F.col("key") != F.col("first.key")).select(
         "key", "word", "start", "end", F.col("first.key").alias("other"), F.col("first.word").alias("there"),
         F.col("first.start").alias("from"), F.col("first.end").alias("to"))
@@ -200,7 +206,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*took.columns, pa.array(start), pa.array(end), pa.array(words)],
                                              names=["key", "doc_id", "other_id", "start", "end", "words"])
 
-    return pairs.mapInArrow(run, schema).groupBy("key").applyInArrow(_join_stretches, schema)
+    stretches = pairs.mapInArrow(run, schema).repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
+    return stretches.groupBy("key").applyInArrow(_join_stretches, schema)
 
 
 def _join_stretches(table: pa.Table) -> pa.Table:
