@@ -59,12 +59,12 @@ def undominated_fillings(counts: np.ndarray, gap: int, width: int, steps: int) -
         grew = False
         for i in range(at, len(lengths)):
             size = lengths[i]
-            if size > room or taken.count(size) >= counts[size]:
-                continue
-            grew = True
-            left -= 1
-            if extend(i, room - size, (*taken, size)) or left <= 0:
-                return bool(found and found[-1][0] == 0)
+            most = min(room // size, int(counts[size]))
+            grew = grew or most > 0
+            for times in range(most, 0, -1):
+                left -= 1
+                if extend(i + 1, room - times * size, (*taken, *[size] * times)) or left <= 0:
+                    return bool(found and found[-1][0] == 0)
         if not grew:
             found.append((room, taken))
         return room == 0

@@ -39,6 +39,14 @@ def test_bins_are_as_few_as_brute_force_finds():
         assert sum(times for _, times in bins) == fewest_bins(items, capacity), items
 
 
+def test_many_items_of_one_token():
+    counts = np.zeros(2049, np.int64)
+    counts[[1, 30, 2000]] = 100_000, 7, 3
+    bins = complete_bins(counts, 2048)
+    assert sum(times for _, times in bins) == -(-106_210 // 2048)
+    assert sum(lengths.count(1) * times for lengths, times in bins) == 100_000
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
