@@ -26,6 +26,7 @@ END_DATE, END_TIME = "CMPLNT_TO_DT", "CMPLNT_TO_TM"
 REPORT_DATE = "RPT_DT"
 CODE, LABEL = "KY_CD", "OFNS_DESC"
 BOROUGH = "BORO_NM"
+PRECINCT = "ADDR_PCT_CD"
 LATITUDE, LONGITUDE, POINT = "Latitude", "Longitude", "Lat_Lon"
 
 DATE_COLUMNS = [START_DATE, END_DATE, REPORT_DATE]
@@ -87,29 +88,29 @@ for _c in CELL_COLUMNS:
 
 # Human-readable meaning of each validated column.
 SEMANTIC_LABELS = {
-    "CMPLNT_FR_DT": "Complaint Start Date",
-    "CMPLNT_FR_TM": "Complaint Start Time",
-    "CMPLNT_TO_DT": "Complaint End Date",
-    "CMPLNT_TO_TM": "Complaint End Time",
-    "RPT_DT": "Complaint Report Date",
-    "KY_CD": "Classification Code",
-    "OFNS_DESC": "Offense Description",
-    "PD_CD": "Internal Classification Code",
-    "PD_DESC": "PD Description",
-    "CRM_ATPT_CPTD_CD": "Crime Completed Or Attempted Indicator",
-    "LAW_CAT_CD": "Offense Level",
-    "JURIS_DESC": "Jurisdiction Description",
-    "BORO_NM": "Borough Name",
-    "ADDR_PCT_CD": "Precinct Code",
-    "LOC_OF_OCCUR_DESC": "In-Around Location Description",
-    "PREM_TYP_DESC": "Premise Type Description",
-    "PARKS_NM": "Park Name",
-    "HADEVELOPT": "Housing Development",
-    "X_COORD_CD": "X coordinate within NY",
-    "Y_COORD_CD": "Y coordinate within NY",
-    "Latitude": "Latitude for Global Coordinate System",
-    "Longitude": "Longitude for Global Coordinate System",
-    "Lat_Lon": "Lat_Lon for Global Coordinate System",
+    "CMPLNT_FR_DT": "day the incident began",
+    "CMPLNT_FR_TM": "clock time the incident began",
+    "CMPLNT_TO_DT": "day the incident was over",
+    "CMPLNT_TO_TM": "clock time the incident was over",
+    "RPT_DT": "day the police were told",
+    "KY_CD": "three-digit offence group",
+    "OFNS_DESC": "name of the offence group",
+    "PD_CD": "three-digit detailed offence",
+    "PD_DESC": "name of the detailed offence",
+    "CRM_ATPT_CPTD_CD": "whether the act succeeded or was only tried",
+    "LAW_CAT_CD": "how serious the law rates the offence",
+    "JURIS_DESC": "agency in charge",
+    "BORO_NM": "borough of the incident",
+    "ADDR_PCT_CD": "police precinct of the incident",
+    "LOC_OF_OCCUR_DESC": "position relative to the building",
+    "PREM_TYP_DESC": "kind of place",
+    "PARKS_NM": "park, square or playground",
+    "HADEVELOPT": "public housing estate",
+    "X_COORD_CD": "east-west position in feet",
+    "Y_COORD_CD": "north-south position in feet",
+    "Latitude": "degrees north",
+    "Longitude": "degrees east",
+    "Lat_Lon": "degrees north and east as one text",
 }
 
 # The multi-character field delimiter of the re-delimited export.

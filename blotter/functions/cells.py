@@ -139,10 +139,9 @@ def parse_point(c: str | Column) -> Column:
     )
 
 
-def is_integral_number(c: str | Column) -> Column:
-    """True when the trimmed cell is a finite number within 1e-7 of its truncation toward zero."""
-    x = parse_number(c)
-    return F.coalesce(F.abs(x - F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))) < 1e-7, F.lit(False))
+def is_integral(x: Column) -> Column:
+    """Whether a number is within 1e-7 of its truncation toward zero, whatever its size."""
+    return F.abs(x % 1) < 1e-7
 
 
 # Tags of the first-match cascade, in order. The short cascade used by the
@@ -171,7 +170,6 @@ def _tag_cascade(raw: Column, t: Column, low: Column, sig: Column, x: Column, ca
     y, s = _digits(t, 7, 4), _digits(t, 7, 2)
     date_shape = (sig == "99/99/9999") & (a <= 12) & (b <= 31)
     clock = (sig == "99:99:99") & (b <= 59) & (s <= 59)
-    integral = F.abs(x - F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))) < 1e-7
 
     steps: list[tuple[str, Column]] = [
         ("Empty", raw.isNull() | (F.length(t) == 0)),
@@ -186,7 +184,7 @@ def _tag_cascade(raw: Column, t: Column, low: Column, sig: Column, x: Column, ca
         ("WayODate", date_shape),
         ("time", clock & (a <= 23)),
         ("24hTime", clock & (a == 24)),
-        ("int", x.isNotNull() & integral),
+        ("int", x.isNotNull() & is_integral(x)),
         ("float", _number_candidate(t) & t.rlike(NUMBER_SHAPE)),
         ("tuple", t.startswith("(") & t.endswith(")") & t.contains(",")),
     ]

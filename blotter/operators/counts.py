@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.columns import BOROUGH, CODE, LABEL, MAJOR_CODES, POINT, START_DATE, START_TIME, YEARS
-from blotter.functions.cells import clean_text, good_date, parse_date, parse_int, parse_point, parse_time
+from blotter.columns import (
+    BOROUGH, CODE, END_DATE, LABEL, MAJOR_CODES, POINT, PRECINCT, REPORT_DATE, START_DATE, START_TIME, YEARS,
+)
+from blotter.functions.cells import blank, clean_text, good_date, parse_date, parse_int, parse_point, parse_time
 from blotter.operators.prepare import filter_valid_dates, filter_valid_instants
 
 
@@ -98,3 +100,46 @@ def monthly_totals(daily: DataFrame) -> DataFrame:
     return daily.groupBy(F.trunc("date", "month").alias("month")).agg(
         F.sum("count").cast("bigint").alias("count")
     )
+
+
+def weekly_heatmap(df: DataFrame) -> DataFrame:
+    """(code, day, hour, count) of complaints with valid instants, 168 rows for every code, zeros included."""
+    slot = F.weekday(_start()) * 24 + (parse_time(START_TIME) / 3600).cast("int")
+    counts = count_by(filter_valid_instants(df), {"code": _code(), "slot": slot})
+    # At most 168 entries for each code.
+    codes = counts.groupBy("code").agg(F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("known"))
+    week = codes.select("code", "known", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("slot"))
+    return week.select(
+        "code", (F.floor(F.col("slot") / 24) + 1).cast("int").alias("day"), (F.col("slot") % 24).cast("int").alias("hour"),
+        F.coalesce(F.try_element_at("known", F.col("slot")), F.lit(0)).cast("bigint").alias("count"))
+
+
+def counts_by_year_precinct(df: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
+    """(year, precinct, code, count) over the rows that `counts_by_year_area` counts; unreadable precincts are one null group."""
+    code = _code()
+    return count_by(df.filter(code.isNotNull() & (code != 0)), {
+        "year": F.year(good_date(START_DATE, years)), "precinct": parse_int(PRECINCT), "code": code})
+
+
+def open_ended_counts(df: DataFrame) -> DataFrame:
+    """(year, code, ended, open_ended, total) of complaints with a good start, by whether an end is known."""
+    start, end = good_date(START_DATE), good_date(END_DATE)
+    rows = df.select(F.year(start).alias("year"), _code().alias("code"),
+                     F.coalesce(end >= start, F.lit(False)).alias("is_ended"), blank(END_DATE).alias("is_open"))
+    return rows.filter(F.col("year").isNotNull() & (F.col("is_ended") | F.col("is_open"))).groupBy("year", "code").agg(
+        F.count_if("is_ended").alias("ended"), F.count_if("is_open").alias("open_ended"), F.count(F.lit(1)).alias("total"))
+
+
+def report_delays(df: DataFrame, first_year: int = 1900) -> DataFrame:
+    """Per code, how many days passed between an incident's start and its report.
+
+    Starts from `first_year` on count, so that late reports of old incidents do. A quantile
+    keeps a counter for each distinct number of days, which the calendar bounds.
+    """
+    days = F.date_diff(good_date(REPORT_DATE), good_date(START_DATE, (first_year, YEARS[1])))
+    quantiles = F.percentile("days", F.array(*map(F.lit, (0.5, 0.9, 0.99))))
+    found = df.select(_code().alias("code"), days.alias("days")).filter("days >= 0").groupBy("code").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("days") == 0).alias("same_day"), F.avg("days").alias("mean_days"),
+        quantiles.alias("q"), F.max("days").alias("max_days"))
+    return found.select("code", "n", "same_day", "mean_days", F.col("q")[0].alias("median_days"),
+                        F.col("q")[1].alias("p90_days"), F.col("q")[2].alias("p99_days"), "max_days")

@@ -46,11 +46,6 @@ def typed_complaints(df: DataFrame) -> DataFrame:
     return df.select(*typed_columns([c for c in COMPLAINT_COLUMNS if c in df.columns]))
 
 
-def code_of(c: str | Column = CODE) -> Column:
-    """Offence code as an integer: the trimmed cell when it is a signed integer, else null."""
-    return parse_int(c)
-
-
 def add_calendar(df: DataFrame, date_col: str = START_DATE, time_col: str | None = START_TIME) -> DataFrame:
     """Add calendar fields of a raw date (and time) column.
 
@@ -123,11 +118,6 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Project `cols` and drop rows with a null in any of them."""
-    return df.select(*cols).dropna()
-
-
 def normalize_area(col: str | Column = "Area") -> Column:
     """Area name: text after the last ` - `, trimmed, each word capitalised."""
     c = F.col(col) if isinstance(col, str) else col
@@ -147,8 +137,3 @@ def unpivot_periods(df: DataFrame, year_col: str = "Year", month_cols: list[str]
     return long.filter(F.col(value_name).isNotNull()).select(
         F.make_date("_year", "_m", F.lit(1)).alias("month"), value_name
     )
-
-
-def filter_members(df: DataFrame, col: Column, values: list) -> DataFrame:
-    """Keep rows whose `col` is one of `values`."""
-    return df.filter(col.isin(values))

@@ -97,6 +97,12 @@ def numeric_cells(df: DataFrame, cols: list[str] = NUMERIC_LOCATION_COLUMNS) ->
     return long_cells(df, cols, value="v", parse=parse_number)
 
 
+def with_all_columns(stats: DataFrame, cols: list[str]) -> DataFrame:
+    """One row of `stats` for each column, with n = 0 and nulls where the table had no rows."""
+    names = stats.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+    return names.join(stats, "column_name", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
+
+
 def describe_numeric(df: DataFrame, cols: list[str] = NUMERIC_LOCATION_COLUMNS) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each numeric column.
 
@@ -109,7 +115,7 @@ def describe_numeric(df: DataFrame, cols: list[str] = NUMERIC_LOCATION_COLUMNS)
         F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"),
         F.min("v").alias("min"), q.alias("_q"), F.max("v").alias("max"),
     )
-    return out.select(
+    return with_all_columns(out, cols).select(
         "column_name", "n", "mean", "sd", "min",
         F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
     )
@@ -125,7 +131,7 @@ def approx_quantiles(df: DataFrame, cols: list[str] = NUMERIC_LOCATION_COLUMNS,
     accuracy = int(10 / rank_error)
     q = F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy)
     out = numeric_cells(df, cols).groupBy("column_name").agg(F.count("v").alias("n"), q.alias("_q"))
-    return out.select(
+    return with_all_columns(out, cols).select(
         "column_name", "n",
         F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
     )
@@ -140,39 +146,22 @@ def approx_distinct(df: DataFrame, cols: list[str] = COMPLAINT_COLUMNS, rsd: flo
     ])))
 
 
-def frequent_values(df: DataFrame, cols: list[str] = PROFILED_COLUMNS, support: float = 0.01,
-                    sample_rows: int = 1_000_000, seed: int = 17) -> DataFrame:
+def frequent_values(df: DataFrame, cols: list[str] = PROFILED_COLUMNS, support: float = 0.01) -> DataFrame:
     """Raw values held by at least `support` of the rows, with their counts.
 
-    Two passes. A Bernoulli sample of about `sample_rows` rows names the
-    candidates: values above half the support in the sample. No column can
-    have more than 2 / support of them, so the candidate list has a proven
-    bound and is broadcast. The second pass counts the candidates exactly
-    over the whole table and keeps those at or above the support. A value
-    with support above the threshold is missed only if its sample share falls
-    below half its true share, which at a million sampled rows is many
-    standard deviations away.
+    The first pass keeps a sketch of frequent items for each column, over all rows. With this many
+    counters its error is a small part of the support, so twice as many candidates as there
+    can be frequent values hold all of those. The second pass counts the candidates exactly.
     """
-    n = df.count()
-    if n == 0:
-        return df.sparkSession.createDataFrame([], "column_name string, value string, count_estimate bigint")
-    frac = min(1.0, sample_rows / n)
-    sampled = df if frac >= 1.0 else df.sample(fraction=frac, seed=seed)
-    s = sampled.groupBy().count()
-    cand = (
-        value_counts(sampled, cols)
-        .crossJoin(F.broadcast(s.withColumnRenamed("count", "_s")))
-        .filter(F.col("count") >= F.col("_s") * (support / 2))
-        .select("column_name", F.col("value").alias("_cv"))
-    )
+    most = int(2 / support)
+    marked = F.coalesce(F.concat(F.lit("="), F.col("value")), F.lit("null"))  # the sketch leaves out nulls
     long = long_cells(df, cols)
-    hit = long.join(
-        F.broadcast(cand),
-        (long["column_name"] == cand["column_name"]) & long["value"].eqNullSafe(cand["_cv"]),
-        "left_semi",
-    )
-    counted = hit.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count_estimate"))
-    return counted.filter(F.col("count_estimate") >= F.lit(support * n))
+    top = long.withColumn("_m", marked).groupBy("column_name").agg(
+        F.expr(f"approx_top_k(_m, {most}, {50 * most})").alias("top"), F.count("*").alias("_n"))
+    found = top.select(F.col("column_name").alias("_c"), "_n", F.explode("top.item").alias("_m"))
+    hit = long.withColumn("_v", marked).join(F.broadcast(found), (F.col("column_name") == F.col("_c")) & (F.col("_v") == F.col("_m")))
+    counted = hit.groupBy("column_name", "value", "_n").agg(F.count(F.lit(1)).alias("count_estimate"))
+    return counted.filter(F.col("count_estimate") >= support * F.col("_n")).drop("_n")
 
 
 def hotspots(df: DataFrame, lat: str = LATITUDE, lon: str = LONGITUDE, digits: int = 5, k: int = 30) -> DataFrame:

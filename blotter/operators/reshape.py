@@ -24,9 +24,9 @@ def top_categories(counts: DataFrame, key: str = "code", weight: str = "count",
 
 
 def keep_top_categories(counts: DataFrame, key: str = "code", weight: str = "count", k: int = 10) -> DataFrame:
-    """Rows of `counts` whose key is among the k largest; the k keys are broadcast."""
-    top = top_categories(counts, key, weight, k).select(key)
-    return counts.join(F.broadcast(top), key, "left_semi")
+    """Rows of `counts` whose key, null included, is among the k largest; the k keys are broadcast."""
+    top = top_categories(counts, key, weight, k).select(F.col(key).alias("_top"))
+    return counts.join(F.broadcast(top), F.col(key).eqNullSafe(F.col("_top")), "left_semi")
 
 
 def code_labels(df: DataFrame, code: str = CODE, label: str = LABEL) -> DataFrame:
@@ -35,9 +35,12 @@ def code_labels(df: DataFrame, code: str = CODE, label: str = LABEL) -> DataFram
     Codes whose labels are all blank get a null label.
     """
     c = parse_int(code)
-    pairs = df.filter(c.isNotNull()).groupBy(c.alias("code"), F.col(label).alias("label")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    return labels_of_pairs(df.groupBy(c.alias("code"), F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n")))
+
+
+def labels_of_pairs(pairs: DataFrame) -> DataFrame:
+    """(code, label) as in `code_labels`, from the number `n` of rows with each code and label."""
+    pairs = pairs.filter("code is not null")
     ok = ~blank("label")
     best = F.min_by(F.when(ok, F.col("label")), F.when(ok, F.struct(-F.col("n"), F.col("label"))))
     return pairs.groupBy("code").agg(best.alias("label"))
@@ -45,7 +48,7 @@ def code_labels(df: DataFrame, code: str = CODE, label: str = LABEL) -> DataFram
 
 def attach_labels(counts: DataFrame, labels: DataFrame, key: str = "code") -> DataFrame:
     """Left join each count row to its code's label; one label per code, so row counts stay."""
-    return counts.join(F.broadcast(labels), key, "left")
+    return counts.join(labels, key, "left")
 
 
 def marginal_totals(counts: DataFrame, period: str = "year", key: str = "code", weight: str = "count") -> DataFrame:
@@ -65,9 +68,14 @@ def complete_series(counts: DataFrame, key: str, period: str, weight: str = "cou
     periods = counts.agg(F.array_sort(F.collect_set(period)).alias("_periods"))
     keys = counts.select(key).distinct()
     grid = keys.crossJoin(F.broadcast(periods)).select(key, F.explode("_periods").alias(period))
-    return grid.join(counts.select(key, period, weight), [key, period], "left").select(
-        key, period, F.coalesce(F.col(weight), F.lit(0)).cast("bigint").alias(weight)
-    )
+    return fill_grid(grid, counts, key, period, weight)
+
+
+def fill_grid(grid: DataFrame, counts: DataFrame, key: str, period: str, weight: str = "count") -> DataFrame:
+    """The count of every (key, period) in `grid`, zero where there is none; a null key is a key."""
+    known = counts.select(F.col(key).alias("_key"), F.col(period).alias("_period"), F.col(weight).alias("_weight"))
+    return grid.join(known, F.col(key).eqNullSafe(F.col("_key")) & (F.col(period) == F.col("_period")), "left").select(
+        key, period, F.coalesce("_weight", F.lit(0)).cast("bigint").alias(weight))
 
 
 def pivot_counts(counts: DataFrame, row: str, col: str, values: list, weight: str = "count",

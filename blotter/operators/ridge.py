@@ -50,8 +50,7 @@ def kernel_ridge_fit(series: DataFrame, x: str, y: str, gamma: float = 1.0, alph
     also to the neighbouring block, so each block's solve sees its halo.
     """
     halo = default_halo(gamma) if halo is None else halo
-    if halo > block:
-        raise ValueError("halo must not exceed the block size")
+    block = max(block, halo)  # so that a halo never reaches past the neighbouring block
     pos = F.col(x).cast("long")
     own = F.floor(pos / block)
     blocks = F.array_distinct(F.array(

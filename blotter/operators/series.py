@@ -54,15 +54,29 @@ def _series_sum(k_max: Column, q: Column, ratio) -> Column:
     return F.when(k_max >= 1, folded["total"]).otherwise(F.lit(1.0))
 
 
+def _tail(nu: Column, a: Column, q: Column) -> Column:
+    """P(|T| > t) as the incomplete beta function of q at (nu / 2, 1 / 2), by its series of positive terms.
+
+    The ratio of gamma functions at h = nu / 2 and h + 1 / 2 comes from its asymptotic series 16 steps further on.
+    """
+    h, far = nu / 2, nu / 2 + 16
+    log_ratio = F.log(far) / 2 - 1 / (8 * far) + 1 / (192 * far**3) - 1 / (640 * far**5) + 17 / (14336 * far**7)
+    for i in range(16):
+        log_ratio = log_ratio + F.log((h + i) / (h + i + 0.5))
+    terms = F.ceil(-40 / F.log(q)).cast("int")
+    total = _series_sum(F.greatest(terms, F.lit(1)), q, lambda k: (h + k - 0.5) / (h + k))
+    return F.exp(h * F.log(q) + log_ratio) * a / (h * math.sqrt(math.pi)) * total
+
+
 def t_test_p(n: Column, r: Column) -> Column:
     """Two-sided p-value of a Pearson r from Student's t with n - 2 degrees of freedom.
 
     Uses the finite series of the t distribution for integer degrees of
     freedom (Abramowitz and Stegun 26.7.3 and 26.7.4): with q = 1 - r^2,
     P(|T| < t) is |r| times a polynomial in q for even degrees, and
-    (2 / pi)(asin|r| + |r| sqrt(q) times a polynomial) for odd ones. The
-    result is 1 minus that, so p values below about 1e-15 come out as 0.
-    Null when n < 3 or r is null; 0 when |r| = 1.
+    (2 / pi)(asin|r| + |r| sqrt(q) times a polynomial) for odd ones, and p is
+    1 minus that. From |r| = 0.05 on the tail itself is summed, so that small
+    p keep their precision. Null when n < 3 or r is null; 0 when |r| = 1.
     """
     nu = n - 2
     q = 1 - r * r
@@ -74,6 +88,7 @@ def t_test_p(n: Column, r: Column) -> Column:
     return (
         F.when((n < 3) | r.isNull(), F.lit(None).cast("double"))
         .when(a >= 1, F.lit(0.0))
+        .when(a >= 0.05, _tail(nu.cast("double"), a, q))
         .otherwise(F.greatest(p, F.lit(0.0)))
     )
 

@@ -17,7 +17,7 @@ from blotter.columns import (
     CELL_COLUMNS, COORDINATE_BOUNDS, END_DATE, END_TIME, ID, LATITUDE, LONGITUDE, PLACEHOLDERS,
     POINT, REPORT_DATE, SEMANTIC_LABELS, START_DATE, START_TIME, YEARS,
 )
-from blotter.functions.cells import blank, good_date, parse_number, parse_time
+from blotter.functions.cells import blank, good_date, parse_number, parse_time, is_integral
 
 VALID, INVALID, NULL = "VALID", "INVALID", "NULL"
 
@@ -91,13 +91,9 @@ def time_rules() -> list[Rule]:
     ]
 
 
-def _integral(x: Column) -> Column:
-    return F.abs(x - F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))) < 1e-7
-
-
 def code_rules(cols: tuple[str, ...] = ("KY_CD", "PD_CD"), width: int = 3) -> list[Rule]:
     """Codes: an integral number whose raw text is exactly `width` characters."""
-    return [Rule(c, "INT", _integral(parsed(c)) & (F.length(c) == width)) for c in cols]
+    return [Rule(c, "INT", is_integral(parsed(c)) & (F.length(c) == width)) for c in cols]
 
 
 TEXT_COLUMNS = (

@@ -30,14 +30,14 @@ def instant_valid_complaints(spark: SparkSession, folder: str) -> DataFrame:
     return filter_valid_instants(complaints(spark, folder))
 
 
-def _single_file(spark: SparkSession, df: DataFrame, name: str, schema: str, order: list) -> DataFrame:
-    path = output_path(spark, name)
+def _single_file(spark: SparkSession, folder: str, df: DataFrame, name: str, schema: str, order: list) -> DataFrame:
+    path = output_path(spark, name, folder)
     write_single_csv(df, path, order)
     return read_delimited(spark, path, schema)
 
 
-def _folder(spark: SparkSession, df: DataFrame, name: str, schema: str, sep: str = ",") -> DataFrame:
-    path = output_path(spark, name)
+def _folder(spark: SparkSession, folder: str, df: DataFrame, name: str, schema: str, sep: str = ",") -> DataFrame:
+    path = output_path(spark, name, folder)
     write_delimited(df, path, sep=sep)
     return read_delimited(spark, path, schema, sep=sep)
 
@@ -45,59 +45,59 @@ def _folder(spark: SparkSession, df: DataFrame, name: str, schema: str, sep: str
 def yearly_offence_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Date-valid complaints per start year and code, exported as one file ordered by year, count desc, code."""
     df = C.counts_by_year(complaints(spark, folder))
-    return _single_file(spark, df, "yearly_offence_counts", "year int, code int, count bigint",
+    return _single_file(spark, folder, df, "yearly_offence_counts", "year int, code int, count bigint",
                         [F.col("year"), F.col("count").desc(), F.col("code")])
 
 
 def month_of_year_offence_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Date-valid complaints per calendar month 1-12 and code, one ordered file."""
     df = C.counts_by_month_of_year(complaints(spark, folder))
-    return _single_file(spark, df, "month_of_year_offence_counts", "month int, code int, count bigint",
+    return _single_file(spark, folder, df, "month_of_year_offence_counts", "month int, code int, count bigint",
                         [F.col("month"), F.col("count").desc(), F.col("code")])
 
 
 def weekday_offence_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Date-valid complaints per ISO weekday (Monday = 1) and code, one ordered file."""
     df = C.counts_by_weekday(complaints(spark, folder))
-    return _single_file(spark, df, "weekday_offence_counts", "day int, code int, count bigint",
+    return _single_file(spark, folder, df, "weekday_offence_counts", "day int, code int, count bigint",
                         [F.col("day"), F.col("count").desc(), F.col("code")])
 
 
 def hourly_offence_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Complaints with valid instants per start hour and code, written as comma-separated parts."""
     df = C.counts_by_hour(complaints(spark, folder)).orderBy("hour", "code")
-    return _folder(spark, df, "hourly_offence_counts", "hour int, code int, count bigint")
+    return _folder(spark, folder, df, "hourly_offence_counts", "hour int, code int, count bigint")
 
 
 def daily_offence_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Date-valid complaints per start date and code, ordered by typed date then code."""
     df = C.counts_by_date(complaints(spark, folder)).orderBy("date", "code")
-    return _folder(spark, df, "daily_offence_counts", "date date, code int, count bigint")
+    return _folder(spark, folder, df, "daily_offence_counts", "date date, code int, count bigint")
 
 
 def year_month_offence_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Date-valid complaints per start yyyy-MM and code."""
     df = C.counts_by_year_month(complaints(spark, folder)).orderBy("month", "code")
-    return _folder(spark, df, "year_month_offence_counts", "month string, code int, count bigint")
+    return _folder(spark, folder, df, "year_month_offence_counts", "month string, code int, count bigint")
 
 
 def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Date-valid complaints per start date, all offences together."""
     df = C.daily_totals(complaints(spark, folder)).orderBy("date")
-    return _folder(spark, df, "daily_totals", "date date, count bigint")
+    return _folder(spark, folder, df, "daily_totals", "date date, count bigint")
 
 
 def borough_year_offence_counts(spark: SparkSession, folder: str) -> DataFrame:
     """All complaints per start year, borough and code; bad dates and blank boroughs are groups."""
     df = C.counts_by_year_area(complaints(spark, folder))
-    return _folder(spark, df, "borough_year_offence_counts",
+    return _folder(spark, folder, df, "borough_year_offence_counts",
                    "year int, borough string, code int, count bigint", sep="\t")
 
 
 def location_offence_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Complaints per exact (lat, lon) point for the nine major codes."""
     df = C.counts_by_location(complaints(spark, folder), MAJOR_CODES)
-    return _folder(spark, df, "location_offence_counts", "lat double, lon double, code int, count bigint")
+    return _folder(spark, folder, df, "location_offence_counts", "lat double, lon double, code int, count bigint")
 
 
 def offence_code_dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,6 +110,26 @@ def monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return C.monthly_totals(C.daily_totals(complaints(spark, folder)))
 
 
+def offence_weekday_hour_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """A weekly heatmap of each offence: complaints per ISO weekday and start hour, zeros included."""
+    return C.weekly_heatmap(complaints(spark, folder))
+
+
+def precinct_offence_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """All complaints per start year, precinct and code, the finer geography beside the boroughs."""
+    return C.counts_by_year_precinct(complaints(spark, folder))
+
+
+def open_ended_offence_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ended and open-ended incidents per start year and code: what the date filter leaves out."""
+    return C.open_ended_counts(complaints(spark, folder))
+
+
+def report_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of the days between incident and report, per code."""
+    return C.report_delays(complaints(spark, folder))
+
+
 # DuckDB statements computing the same results over the tables as views.
 
 _DV = D.date_valid()
@@ -186,3 +206,40 @@ FROM complaints WHERE {_CODE} IN ({', '.join(str(c) for c in MAJOR_CODES)}) GROU
 OFFENCE_CODE_DICTIONARY_SQL = f"""
 SELECT {_CODE} AS code, OFNS_DESC AS label, count(*) AS count FROM complaints GROUP BY ALL
 """
+
+_INSTANTS = f"""
+SELECT s, st, code FROM (
+  SELECT {D.good_date('CMPLNT_FR_DT')} AS s, {D.good_date('CMPLNT_TO_DT')} AS e,
+         {D.time('CMPLNT_FR_TM')} AS st, {D.time('CMPLNT_TO_TM')} AS et, {_CODE} AS code
+  FROM complaints)
+WHERE s IS NOT NULL AND e IS NOT NULL AND st IS NOT NULL AND et IS NOT NULL AND (s < e OR (s = e AND st <= et))"""
+
+OFFENCE_WEEKDAY_HOUR_MATRIX_SQL = f"""
+WITH v AS ({_INSTANTS}), codes AS (SELECT DISTINCT code FROM v)
+SELECT c.code, CAST(d.day AS INTEGER) AS day, CAST(h.hour AS INTEGER) AS hour, count(v.s) AS count
+FROM codes c CROSS JOIN range(1, 8) d(day) CROSS JOIN range(24) h(hour)
+LEFT JOIN v ON v.code IS NOT DISTINCT FROM c.code AND isodow(v.s) = d.day AND v.st // 3600 = h.hour
+GROUP BY ALL
+"""
+
+PRECINCT_OFFENCE_COUNTS_SQL = f"""
+SELECT CAST(year({D.good_date('CMPLNT_FR_DT')}) AS INTEGER) AS year, {D.integer('ADDR_PCT_CD')} AS precinct,
+       {_CODE} AS code, count(*) AS count
+FROM complaints WHERE {_CODE} IS NOT NULL AND {_CODE} <> 0 GROUP BY ALL
+"""
+
+OPEN_ENDED_OFFENCE_COUNTS_SQL = f"""
+SELECT CAST(year(s) AS INTEGER) AS year, code, count(*) FILTER (WHERE e >= s) AS ended,
+       count(*) FILTER (WHERE is_open) AS open_ended, count(*) AS total
+FROM (SELECT {D.good_date('CMPLNT_FR_DT')} AS s, {D.good_date('CMPLNT_TO_DT')} AS e,
+             {D.blank('CMPLNT_TO_DT')} AS is_open, {_CODE} AS code FROM complaints)
+WHERE s IS NOT NULL AND (e >= s OR is_open) GROUP BY ALL
+"""
+
+REPORT_DELAY_PROFILE_SQL = f"""
+SELECT code, count(*) AS n, count(*) FILTER (WHERE days = 0) AS same_day, avg(days) AS mean_days,
+       quantile_cont(CAST(days AS DOUBLE), 0.5) AS median_days, quantile_cont(CAST(days AS DOUBLE), 0.9) AS p90_days,
+       quantile_cont(CAST(days AS DOUBLE), 0.99) AS p99_days, CAST(max(days) AS INTEGER) AS max_days
+FROM (SELECT {D.good_date('RPT_DT')} - {D.good_date('CMPLNT_FR_DT', (1900, 2015))} AS days, {_CODE} AS code FROM complaints)
+WHERE days >= 0 GROUP BY code
+"""

@@ -22,13 +22,13 @@ from blotter.sources.tables import complaints
 def typed_complaints(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the raw export into dates, seconds of day, integers, doubles and a point; store it."""
     typed = prepare.typed_complaints(complaints(spark, folder))
-    return store_and_read(typed, output_path(spark, "typed_complaints"))
+    return store_and_read(typed, output_path(spark, "typed_complaints", folder))
 
 
 def cell_type_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Tag every raw cell with its base type and store the tag table for later joins."""
     tags = PR.tag_table(complaints(spark, folder))
-    return store_and_read(tags, output_path(spark, "cell_type_tags"))
+    return store_and_read(tags, output_path(spark, "cell_type_tags", folder))
 
 
 def complaint_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def complaints_joined_tags(spark: SparkSession, folder: str) -> DataFrame:
     adaptive execution splits a skewed id across tasks.
     """
     cell_type_tags(spark, folder)
-    tags = spark.read.parquet(output_path(spark, "cell_type_tags")).select(
+    tags = spark.read.parquet(output_path(spark, "cell_type_tags", folder)).select(
         ID, F.col("CMPLNT_FR_DT").alias("fr_dt_tag"), F.col("CMPLNT_TO_DT").alias("to_dt_tag")
     )
     rows = complaints(spark, folder).select(ID, "CMPLNT_FR_DT", "CMPLNT_TO_DT", "KY_CD")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.columns import CODE, LABEL, START_DATE
+from blotter.functions.cells import parse_date, parse_int
 from blotter.operators import counts as C, reshape as R
+from blotter.operators.prepare import date_valid
 from blotter.plans import duck as D
+from blotter.sources.sinks import output_path, store_and_read
 from blotter.sources.tables import complaints
 
 MONTHS = list(range(1, 13))
@@ -28,30 +32,36 @@ def offence_period_marginals(spark: SparkSession, folder: str) -> DataFrame:
     return R.marginal_totals(C.counts_by_year(complaints(spark, folder)), "year", "code")
 
 
+def _labelled_counts(spark: SparkSession, folder: str, period: str, value: Column) -> tuple[DataFrame, DataFrame]:
+    """Date-valid counts by `period` and code, and each code's label, from one scan of the complaints."""
+    keys = {period: F.when(date_valid(), value), "code": parse_int(CODE), "label": F.col(LABEL)}
+    counts = C.count_by(complaints(spark, folder), keys)
+    stored = store_and_read(counts, output_path(spark, f"labelled_{period}_counts", folder))
+    valid = stored.where(F.col(period).isNotNull()).groupBy(period, "code").agg(F.sum("count").cast("bigint").alias("count"))
+    return valid, R.labels_of_pairs(stored.groupBy("code", "label").agg(F.sum("count").alias("n")))
+
+
 def offence_counts_with_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly offence counts with each code's chosen label."""
-    raw = complaints(spark, folder)
-    out = R.attach_labels(C.counts_by_year(raw), R.code_labels(raw))
-    return out.select("year", "code", "label", "count")
+    return R.attach_labels(*_labelled_counts(spark, folder, "year", F.year(parse_date(START_DATE)))).select("year", "code", "label", "count")
 
 
 def top_offence_month_matrix(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Month-of-year by offence matrix for the k largest codes, labelled."""
-    raw = complaints(spark, folder)
-    monthly = R.keep_top_categories(C.counts_by_month_of_year(raw), "code", "count", k)
+    counts, labels = _labelled_counts(spark, folder, "month", F.month(parse_date(START_DATE)))
+    monthly = R.keep_top_categories(counts, "code", "count", k)
     wide = R.pivot_counts(monthly, "code", "month", MONTHS, names=[f"m{m:02d}" for m in MONTHS])
-    labelled = R.attach_labels(wide, R.code_labels(raw))
+    labelled = R.attach_labels(wide, labels)
     return labelled.select("code", "label", *[f"m{m:02d}" for m in MONTHS])
 
 
 def offence_year_series(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Zero-filled yearly series of the k largest codes over every year present."""
-    yearly = C.counts_by_year(complaints(spark, folder))
+    yearly = store_and_read(C.counts_by_year(complaints(spark, folder)), output_path(spark, "yearly_counts", folder))
     years = yearly.select("year").distinct()
     top = R.top_categories(yearly, "code", "count", k).select("code")
     grid = top.crossJoin(F.broadcast(years))
-    return grid.join(yearly, ["code", "year"], "left").select(
-        "code", "year", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+    return R.fill_grid(grid, yearly, "code", "year")
 
 
 def borough_year_box_stats(spark: SparkSession, folder: str, years: tuple[int, int] = (2009, 2012)) -> DataFrame:

@@ -8,13 +8,15 @@ period, never paired by position, so gaps in either side cannot misalign them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.columns import BOROUGHS
 from blotter.operators import counts as C, series as S
 from blotter.operators.prepare import normalize_area, unpivot_periods
+from blotter.operators.reshape import complete_series
 from blotter.plans import duck as D
+from blotter.sources.sinks import output_path, store_and_read
 from blotter.sources.tables import complaints, read_table
 
 
@@ -44,9 +46,7 @@ def smoothed_monthly_totals(spark: SparkSession, folder: str, radius: int = 2) -
 
 def offence_monthly_trends(spark: SparkSession, folder: str, radius: int = 1) -> DataFrame:
     """Per code: zero-filled monthly series, z-scored, then smoothed over 2 * radius + 1 months."""
-    from blotter.operators.reshape import complete_series
-
-    counts = C.counts_by_year_month(complaints(spark, folder))
+    counts = store_and_read(C.counts_by_year_month(complaints(spark, folder)), output_path(spark, "monthly_counts", folder))
     full = complete_series(counts, "code", "month")
     z = S.zscore(full, "count", by=["code"])
     trend = S.moving_average(z, "z", "month", radius, by=["code"], out="trend")
@@ -111,7 +111,7 @@ def daily_temperatures(spark: SparkSession, folder: str) -> DataFrame:
     """(date, tmax): weather days with a maximum temperature, repeated identical rows once."""
     w = read_table(spark, folder, "weather").dropDuplicates()
     return w.select(
-        F.to_date(F.col("DATE").cast("string"), "yyyyMMdd").alias("date"), F.col("TMAX").alias("tmax")
+        F.try_to_date(F.col("DATE").cast("string"), "yyyyMMdd").alias("date"), F.col("TMAX").alias("tmax")
     ).filter(F.col("tmax").isNotNull() & F.col("date").isNotNull())
 
 
@@ -127,10 +127,8 @@ def offence_price_correlation_screen(spark: SparkSession, folder: str) -> DataFr
     trends = offence_monthly_trends(spark, folder).withColumn(
         "month", F.to_date(F.concat(F.col("month"), F.lit("-01"))))
     prices = _indicator(spark, folder, "all_items")
-    pairs = trends.filter(F.col("trend").isNotNull()).join(F.broadcast(prices), "month")
-    per_code = S.pearson(pairs, "trend", "value", by=["code"])
-    from pyspark.sql import Window
-
+    # Codes without a trend, as of a constant series, stay with no pairs and a null r.
+    per_code = S.pearson(trends.join(F.broadcast(prices), "month", "left"), "trend", "value", by=["code"])
     w = Window.orderBy(F.abs("r").desc_nulls_last(), F.col("code"))
     return per_code.select("code", "n", "r", F.row_number().over(w).cast("int").alias("rank"))
 

@@ -2,15 +2,12 @@
 
 The report is one projection of the export: no shuffle. It is written as one
 folder per validated column, with values that hold commas or quotes quoted,
-and read back. The quarantine split writes clean and quarantined rows in one
-pass, as two partitions of one written folder, so the export is scanned once.
+and read back. The clean and the quarantined rows are tables of their own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from blotter.columns import (
     CELL_COLUMNS, COMPLAINT_COLUMNS, COORDINATE_BOUNDS, EXPORT_DELIMITER, ID, PLACEHOLDERS,
@@ -18,7 +15,7 @@ from blotter.columns import (
 )
 from blotter.operators import validation as V
 from blotter.plans import duck as D
-from blotter.sources.sinks import output_path, read_delimited, write_delimited
+from blotter.sources.sinks import output_path, read_delimited, store_and_read, write_delimited
 from blotter.sources.tables import complaint_schema, complaints
 
 REPORT_SCHEMA = "CMPLNT_NUM bigint, value string, base_type string, semantic_type string, status string"
@@ -27,13 +24,13 @@ REPORT_SCHEMA = "CMPLNT_NUM bigint, value string, base_type string, semantic_typ
 def column_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """VALID, INVALID or NULL for every non-id cell, written as one folder per column and read back."""
     report = V.validate_table(complaints(spark, folder))
-    path = output_path(spark, "column_validation_report")
+    path = output_path(spark, "column_validation_report", folder)
     report.write.mode("overwrite").partitionBy("column_name").option("quote", '"').option(
         "escape", '"').option("ignoreLeadingWhiteSpace", False).option(
-        "ignoreTrailingWhiteSpace", False).option("emptyValue", "").csv(path)
+        "ignoreTrailingWhiteSpace", False).option("emptyValue", "").option("lineSep", "\n").csv(path)
     back = (
         spark.read.schema(REPORT_SCHEMA + ", column_name string")
-        .option("quote", '"').option("escape", '"').option("multiLine", True)
+        .option("quote", '"').option("escape", '"').option("multiLine", True).option("lineSep", "\n")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
@@ -84,33 +81,21 @@ def fill_placeholders(spark: SparkSession, folder: str) -> DataFrame:
     return V.fill_placeholders(complaints(spark, folder))
 
 
-def split_quarantine(df: DataFrame, path: str) -> tuple[str, str]:
-    """Write rows with no INVALID cell and quarantined rows in one pass; return both folders.
-
-    The clean folder holds the export's columns unchanged; the quarantine
-    folder holds the id, the INVALID column names and their number.
-    """
-    marked = V.with_invalid_columns(df).withColumn("quarantined", F.col("n_invalid") > 0)
-    marked.write.mode("overwrite").partitionBy("quarantined").parquet(path)
-    return f"{path}/quarantined=false", f"{path}/quarantined=true"
-
-
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Split complaints into clean and quarantined rows; return the quarantined ones."""
-    _, bad = split_quarantine(complaints(spark, folder), output_path(spark, "quarantine_split"))
-    schema = complaint_schema().add("invalid_columns", ArrayType(StringType())).add("n_invalid", IntegerType())
-    return spark.read.schema(schema).parquet(bad).select(ID, "invalid_columns", "n_invalid")
+    """Store the complaints with an INVALID cell, and return their ids with the failing columns."""
+    bad = V.with_invalid_columns(complaints(spark, folder)).where("n_invalid > 0")
+    return store_and_read(bad, output_path(spark, "quarantined_complaints", folder)).select(ID, "invalid_columns", "n_invalid")
 
 
 def quarantine_clean_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean side of the quarantine split: complaint rows with no INVALID cell."""
-    good, _ = split_quarantine(complaints(spark, folder), output_path(spark, "quarantine_split"))
-    return spark.read.schema(complaint_schema()).parquet(good)
+    """Store and return the complaints without an INVALID cell, unchanged."""
+    good = V.with_invalid_columns(complaints(spark, folder)).where("n_invalid = 0").select(*COMPLAINT_COLUMNS)
+    return store_and_read(good, output_path(spark, "clean_complaints", folder))
 
 
 def redelimit_complaints(spark: SparkSession, folder: str, sep: str = EXPORT_DELIMITER) -> DataFrame:
     """Rewrite the export with a multi-character delimiter and read it back with the same one."""
-    path = output_path(spark, "redelimited_complaints")
+    path = output_path(spark, "redelimited_complaints", folder)
     write_delimited(complaints(spark, folder), path, sep=sep)
     return read_delimited(spark, path, complaint_schema(), sep=sep)
 

@@ -8,6 +8,7 @@ storage that every executor and the driver can reach.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,9 +49,10 @@ def output_root(spark: SparkSession) -> str:
     return (root or f"{checkpoint_root(spark)}/blotter").rstrip("/")
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """Folder of the result called `name`."""
-    return f"{output_root(spark)}/{name}"
+def output_path(spark: SparkSession, name: str, folder: str) -> str:
+    """Folder of the result called `name` over the tables in `folder`; other tables have other results."""
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{name}-{tag}"
 
 
 def _csv_writer(df: DataFrame, sep: str, header: bool, mode: str):
@@ -65,6 +67,7 @@ def _csv_writer(df: DataFrame, sep: str, header: bool, mode: str):
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
+        .option("lineSep", "\n")
     )
 
 
@@ -96,6 +99,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
+        .option("lineSep", "\n")
         .csv(path)
     )
 

@@ -7,12 +7,15 @@ Parquet or as comma-separated text with a header.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from blotter.columns import COMPLAINT_COLUMNS, ID
 
+PARTITIONS_SETTING = "blotter.read.partitions"
+
 
 def complaint_schema(columns: list[str] = COMPLAINT_COLUMNS, id_col: str = ID) -> StructType:
     """The export's schema: a bigint id, every other column text."""
@@ -57,6 +60,8 @@ def read_raw_csv(spark: SparkSession, path: str, columns: list[str] = COMPLAINT_
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
+        .option("lineSep", "\n")
         .csv(path)
     )
 
@@ -94,23 +99,17 @@ def read_complaints(spark: SparkSession, path: str, fmt: str | None = None) -> D
     raise ValueError(f"unknown format {fmt!r}")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+def complaints(spark: SparkSession, folder: str) -> DataFrame:
+    """The complaint export in `folder` as raw text: `complaints.parquet`, or `complaints.csv` if there is none.
 
-    A large export arrives in many splits and is left alone. A file written
-    as one block yields a single split, which would leave all but one core
-    idle for the parsing and tagging that follow; a round-robin repartition
-    puts every core to work for the price of one shuffle of a small input.
+    The scan keeps the splits of its files. A session may set `blotter.read.partitions` to
+    deal the rows out anew, which pays only for an export of few, large row groups.
     """
     try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
-def complaints(spark: SparkSession, folder: str) -> DataFrame:
-    """The complaint export stored as `complaints.parquet` in `folder`, as raw text."""
-    return spread(read_complaints(spark, table_path(folder, "complaints"), "parquet"))
+        df = read_complaints(spark, table_path(folder, "complaints"), "parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = read_complaints(spark, f"{folder.rstrip('/')}/complaints.csv", "csv")
+    parts = spark.conf.get(PARTITIONS_SETTING, None)
+    return df.repartition(int(parts)) if parts else df

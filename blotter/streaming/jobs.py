@@ -18,8 +18,6 @@ own output instead of adding to it.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +27,7 @@ from blotter.operators import counts as C
 from blotter.operators.prepare import filter_valid_dates, typed_columns
 from blotter.operators.validation import with_invalid_columns
 from blotter.sources.sinks import output_path
-from blotter.sources.tables import complaint_schema, table_path
+from blotter.sources.tables import complaint_schema
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -41,17 +39,14 @@ def _state_store(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def complaint_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The export files in `folder` (`complaints*.parquet`) as a stream of raw text rows."""
+def complaint_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 256) -> DataFrame:
+    """The export files in `folder` (`complaints*.parquet`) as a stream of raw text rows, a bounded number per batch."""
     reader = spark.readStream.schema(complaint_schema()).option("pathGlobFilter", "complaints*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).select(*COMPLAINT_COLUMNS)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder).select(*COMPLAINT_COLUMNS)
 
 
 def _paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
-    tag = hashlib.sha1(table_path(folder, "complaints").encode()).hexdigest()[:12]
-    base = output_path(spark, f"streams/{name}-{tag}")
+    base = output_path(spark, f"streams/{name}", folder)
     return f"{base}/checkpoint", f"{base}/out"
 
 

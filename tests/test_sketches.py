@@ -59,10 +59,3 @@ def test_frequent_values_bounds(raw, pdf):
                 assert (c, v) in got and abs(got[(c, v)] - k) <= 0.001 * n
             if k < 0.009 * n:
                 assert (c, v) not in got
-
-
-def test_frequent_values_with_sampling(raw):
-    exact = {(r["column_name"], r["value"]): r["count_estimate"] for r in PR.frequent_values(raw).collect()}
-    sampled = {(r["column_name"], r["value"]): r["count_estimate"]
-               for r in PR.frequent_values(raw, sample_rows=5000).collect()}
-    assert sampled == exact
