@@ -194,10 +194,13 @@ def fill_placeholders(df: DataFrame, placeholders: dict[str, str] = PLACEHOLDERS
 
 
 def with_invalid_columns(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """Add invalid_columns (names of INVALID cells, source order) and n_invalid to every row."""
+    """Add invalid_columns (names of INVALID cells, source order) and n_invalid to every row.
+
+    `inline` keeps the list in a step of its own: a filter on it stays above that step, where it
+    would else repeat the parsing of every cell for each rule.
+    """
     rules = rules or default_rules()
     staged = with_statuses(df, rules, keep=df.columns)
     names = F.array(*[F.when(F.col(f"__status_{r.column}") == INVALID, F.lit(r.column)) for r in rules])
-    bad = F.filter(names, lambda x: x.isNotNull())
-    return staged.select(*df.columns, bad.alias("invalid_columns")).withColumn(
-        "n_invalid", F.size("invalid_columns"))
+    found = F.struct(F.filter(names, lambda x: x.isNotNull()).alias("invalid_columns"))
+    return staged.select(*df.columns, F.inline(F.array(found))).withColumn("n_invalid", F.size("invalid_columns"))
