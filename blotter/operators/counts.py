@@ -143,3 +143,28 @@ def report_delays(df: DataFrame, first_year: int = 1900) -> DataFrame:
         quantiles.alias("q"), F.max("days").alias("max_days"))
     return found.select("code", "n", "same_day", "mean_days", F.col("q")[0].alias("median_days"),
                         F.col("q")[1].alias("p90_days"), F.col("q")[2].alias("p99_days"), "max_days")
+
+
+def daily_precinct_reports(df: DataFrame) -> DataFrame:
+    """(date, precinct, code, count) by report date; rows without a good report date are left out."""
+    reported = good_date(REPORT_DATE)
+    return count_by(df.filter(reported.isNotNull()), {"date": reported, "precinct": parse_int(PRECINCT), "code": _code()})
+
+
+def compare_periods(daily: DataFrame, days: int = 28) -> DataFrame:
+    """Counts of the last `days` and of the year to date, beside the same periods one year earlier.
+
+    `daily` has (date, precinct, code, count); its latest date ends the periods. Rows without a
+    count in any period are left out, and the change is null without a count to compare with.
+    """
+    last = daily.agg(F.max("date").alias("last")).withColumn("prior", F.add_months("last", -12))
+
+    def period(end: str, start: Column) -> Column:
+        return F.sum(F.when(F.col("date").between(start, F.col(end)), F.col("count")).otherwise(0)).cast("bigint")
+
+    names = ["last_28", "prior_28", "ytd", "prior_ytd"]
+    found = daily.crossJoin(F.broadcast(last)).groupBy("precinct", "code").agg(
+        period("last", F.date_sub("last", days - 1)).alias(names[0]), period("prior", F.date_sub("prior", days - 1)).alias(names[1]),
+        period("last", F.trunc("last", "year")).alias(names[2]), period("prior", F.trunc("prior", "year")).alias(names[3]))
+    change = F.try_divide(100.0 * (F.col("ytd") - F.col("prior_ytd")), F.col("prior_ytd"))
+    return found.where(" + ".join(names) + " > 0").withColumn("ytd_change", change)

@@ -15,7 +15,9 @@ from blotter.columns import (
     CELL_COLUMNS, COMPLAINT_COLUMNS, ID, LABEL, LATITUDE, LONGITUDE, NUMERIC_LOCATION_COLUMNS, POINT,
     PROFILED_COLUMNS,
 )
-from blotter.functions.cells import blank, parse_number, parse_point, trimmed, with_cell_tags
+from blotter.functions.cells import (
+    NUMBER_SHAPE, blank, clean_text, parse_date, parse_int, parse_number, parse_point, parse_time, trimmed, with_cell_tags,
+)
 
 
 def long_cells(df: DataFrame, cols: list[str], value: str = "value",
@@ -103,22 +105,44 @@ def with_all_columns(stats: DataFrame, cols: list[str]) -> DataFrame:
     return names.join(stats, "column_name", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
 
 
-def describe_numeric(df: DataFrame, cols: list[str] = NUMERIC_LOCATION_COLUMNS) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max of each numeric column.
+def numeric_counts(df: DataFrame, cols: list[str] = NUMERIC_LOCATION_COLUMNS) -> DataFrame:
+    """(column_name, v, count) of every finite number in each of `cols`."""
+    return numeric_cells(df, cols).where("v is not null").groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("count"))
+
 
-    Exact quartiles interpolate linearly between ranks. Spark's `percentile`
-    keeps one counter per distinct value, so its memory follows the number of
-    distinct coordinates, which the city's extent bounds, not the row count.
+def describe_counts(counts: DataFrame, cols: list[str] = NUMERIC_LOCATION_COLUMNS, ranges: int = 64) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles and max of each column in `counts` (see `numeric_counts`).
+
+    Each column's distinct values are cut into `ranges` of about equal size. Running counts within
+    a range, on top of those of the ranges below it, give every value its ranks, so no task holds
+    a whole column. Quartiles interpolate linearly between ranks.
     """
-    q = F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = numeric_cells(df, cols).groupBy("column_name").agg(
-        F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"),
-        F.min("v").alias("min"), q.alias("_q"), F.max("v").alias("max"),
-    )
-    return with_all_columns(out, cols).select(
-        "column_name", "n", "mean", "sd", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
-    )
+    cuts = F.percentile_approx("v", [i / ranges for i in range(1, ranges)], 100 * ranges)
+    whole = counts.groupBy("column_name").agg(
+        F.sum("count").alias("n"), (F.sum(F.col("v") * F.col("count")) / F.sum("count")).alias("mean"), cuts.alias("cuts"))
+    # One row per column.
+    cut = counts.join(F.broadcast(whole), "column_name").withColumn("range", F.size(F.filter("cuts", lambda c: c < F.col("v")))).drop("cuts")
+    sizes = cut.groupBy("column_name", "range").agg(F.sum("count").alias("size"))
+    below = sizes.select("column_name", "range", (
+        F.sum("size").over(Window.partitionBy("column_name").orderBy("range")) - F.col("size")).alias("below"))
+    upto = F.col("below") + F.sum("count").over(Window.partitionBy("column_name", "range").orderBy("v"))
+    ranked = cut.join(F.broadcast(below), ["column_name", "range"]).withColumn("upto", upto)
+
+    def quantile(p: float) -> Column:
+        place = p * (F.col("n") - 1)
+        low, high = (F.max(F.when((F.col("upto") > r) & (F.col("upto") - F.col("count") <= r), F.col("v"))) for r in (F.floor(place), F.ceil(place)))
+        return low + (high - low) * F.max(place - F.floor(place))
+
+    spread = F.sum(F.col("count") * F.pow(F.col("v") - F.col("mean"), F.lit(2)))
+    out = ranked.groupBy("column_name").agg(
+        F.max("n").alias("n"), F.max("mean").alias("mean"), F.sqrt(F.try_divide(spread, F.max("n") - 1)).alias("sd"), F.min("v").alias("min"),
+        quantile(0.25).alias("q25"), quantile(0.5).alias("q50"), quantile(0.75).alias("q75"), F.max("v").alias("max"))
+    return with_all_columns(out, cols)
+
+
+def describe_numeric(df: DataFrame, cols: list[str] = NUMERIC_LOCATION_COLUMNS) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles and max of each numeric column."""
+    return describe_counts(numeric_counts(df, cols), cols)
 
 
 def approx_quantiles(df: DataFrame, cols: list[str] = NUMERIC_LOCATION_COLUMNS,
@@ -246,3 +270,45 @@ def correlation_matrix(df: DataFrame, cols: list[str] = NUMERIC_LOCATION_COLUMNS
                 F.col(f"n_{p}_{q}").cast("bigint").alias("n"), r.alias("r"),
             ))
     return wide.select(F.inline(F.array(*rows)))
+
+
+#: Columns whose values should each go with one value of another column.
+DEPENDENCIES = [("KY_CD", "OFNS_DESC"), ("KY_CD", "LAW_CAT_CD"), ("PD_CD", "PD_DESC"), ("PD_CD", "KY_CD"), ("ADDR_PCT_CD", "BORO_NM")]
+
+
+def field_dependencies(df: DataFrame, pairs: list[tuple[str, str]] = DEPENDENCIES) -> DataFrame:
+    """For each pair of columns, how far the first determines the second.
+
+    Counts the rows where both are filled, the determinant's values, those with two or more
+    dependent values, and the rows that disagree with their determinant's most frequent one.
+    """
+    cells = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("pair"), clean_text(a).alias("a"), clean_text(b).alias("b")) for i, (a, b) in enumerate(pairs)])))
+    counts = cells.where("a is not null and b is not null").groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("count"))
+    values = counts.groupBy("pair", "a").agg(F.sum("count").alias("n"), F.max("count").alias("most"), F.count(F.lit(1)).alias("kinds"))
+    found = values.groupBy("pair").agg(
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_values"), F.count_if(F.col("kinds") > 1).alias("n_conflicting"),
+        F.sum(F.col("n") - F.col("most")).alias("n_disagreeing"))
+    names = df.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("pair"), F.lit(a).alias("determinant"), F.lit(b).alias("dependent")) for i, (a, b) in enumerate(pairs)])))
+    return names.join(found, "pair", "left").drop("pair").na.fill(0)
+
+
+def infer_types(df: DataFrame, cols: list[str] = COMPLAINT_COLUMNS) -> DataFrame:
+    """How many filled cells of each column fit each type, and the first type that fits all of them.
+
+    The order is integer, number, date, time; a column that none fits is text, and one without
+    filled cells has no type.
+    """
+    cells = long_cells(df, cols, parse=lambda c: clean_text(F.col(c).cast("string"))).where("value is not null")
+    value = F.col("value")
+    fits = {"integer": parse_int(value, "bigint").isNotNull(), "number": value.rlike(NUMBER_SHAPE),
+            "date": parse_date(value).isNotNull(), "time": parse_time(value).isNotNull()}
+    found = cells.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(fit).alias(f"n_{kind}") for kind, fit in fits.items()],
+        F.max(F.length(value)).alias("max_length"))
+    kinds = F.coalesce(*[F.when(F.col(f"n_{kind}") == F.col("n"), F.lit(kind)) for kind in fits], F.lit("text"))
+    counts = [f"n_{kind}" for kind in fits]
+    return with_all_columns(found, cols).select(
+        "column_name", F.when(F.col("n") > 0, kinds).alias("inferred_type"), F.col("n").alias("n_filled"),
+        *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts], "max_length")

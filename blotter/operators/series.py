@@ -11,7 +11,10 @@ come from a one-row aggregate that is broadcast back.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,3 +117,38 @@ def pearson_test(df: DataFrame, x: str, y: str, by: list[str] | tuple = ()) -> D
 def pearson(df: DataFrame, x: str, y: str, by: list[str] | tuple = ()) -> DataFrame:
     """(keys..., n, r) without the p-value."""
     return df.groupBy(*by).agg(*pearson_aggs(x, y))
+
+
+def least_squares(series: DataFrame, observations: DataFrame, terms: list[str], key: str = "code") -> DataFrame:
+    """Fit the `count` of each key per date by `terms` and an intercept: rows (key, term, coefficient, std_error, n).
+
+    `observations` has a `date` and a number for each term; a key without a count on a date counts
+    as 0 there. All keys share the terms' sums of products, so Spark only adds up each key's own
+    products and a task solves one small system per key. Coefficients and errors are null with too
+    few observations for an error or with terms that depend on each other.
+    """
+    names = ["intercept", *terms]
+    size = len(names)
+    rows = observations.select("date", F.array(F.lit(1.0), *[F.col(t).cast("double") for t in terms]).alias("x"))
+    products = [F.coalesce(F.sum(F.col("x")[i] * F.col("x")[j]), F.lit(0.0)) for i in range(size) for j in range(size)]
+    shared = rows.agg(F.array(*products).alias("xx"))
+    own = [F.coalesce(F.sum(F.col("count") * F.col("x")[i]), F.lit(0.0)) for i in range(size)]
+    squares = F.coalesce(F.sum(F.when(F.col("x").isNotNull(), F.col("count") * F.col("count"))), F.lit(0)).cast("double")
+    sums = series.join(rows, "date", "left").groupBy(key).agg(F.array(*own).alias("xy"), squares.alias("yy"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for code, xy, yy, xx in batch.itertuples(index=False):
+                table = np.array(xx).reshape(size, size)
+                n = round(table[0, 0])
+                scale = 1 / np.sqrt(np.maximum(np.diag(table), 1e-300))
+                scaled = table * scale * scale[:, None]
+                fit = error = np.full(size, None)
+                if n > size and np.linalg.eigvalsh(scaled)[0] > 1e-10:
+                    inverse = np.linalg.inv(scaled) * scale * scale[:, None]
+                    fit = inverse @ xy
+                    error = np.sqrt(np.diag(inverse) * max(0.0, yy - fit @ xy) / (n - size))
+                yield pd.DataFrame({key: code, "term": names, "coefficient": fit, "std_error": error, "n": n})
+
+    kind = series.schema[key].dataType.simpleString()
+    return sums.crossJoin(F.broadcast(shared)).mapInPandas(run, f"{key} {kind}, term string, coefficient double, std_error double, n bigint")

@@ -1,4 +1,4 @@
-"""Two-dimensional Gaussian kernel density of incident locations, per offence code.
+"""Kernel density of incident locations, and incidents that repeat close by, per offence code.
 
 The density on a grid is a sum over points of a product kernel, so for one
 code it is the matrix product A @ B.T, with A[i, p] the kernel weight of
@@ -16,9 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.columns import CODE, ID, START_DATE
+from blotter.functions.cells import good_date, parse_int
+
 GRID_SCHEMA = "code int, ix int, iy int, partial double"
 
 
@@ -95,3 +98,57 @@ def density_grid(points: DataFrame, key: str = "code", x: str = "lon", y: str =
         (F.col("gy0") + F.col("iy") * step_y).alias(y),
         (F.col("_s") / norm).alias("density"),
     )
+
+
+def located_incidents(df: DataFrame) -> DataFrame:
+    """(code, x, y, day, id, n): incidents with a good start date, a code and plane coordinates; n counts copies."""
+    x, y = parse_int("X_COORD_CD").cast("bigint"), parse_int("Y_COORD_CD").cast("bigint")
+    rows = df.select(parse_int(CODE).alias("code"), x.alias("x"), y.alias("y"), F.unix_date(good_date(START_DATE)).alias("day"), F.col(ID).alias("id"))
+    return rows.dropna().groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+
+
+def near_repeats(incidents: DataFrame, days: int = 14, feet: int = 1_000) -> DataFrame:
+    """Per code, how many incidents follow another one of the code within `days` and `feet`.
+
+    `incidents` is a stored table like `located_incidents`. The ground is cut into squares so
+    small that all places in one are within `feet`. So an incident with an earlier one in its own
+    square is decided by that square's smallest and largest id of the days before; no pairs are
+    made. Only incidents of squares that were quiet before are compared with places nearby.
+    """
+    side = int(feet / 2**0.5) + 1
+    incidents = incidents.withColumns({"cx": F.floor(F.col("x") / side), "cy": F.floor(F.col("y") / side)})
+    low, high = F.min("id").alias("low"), F.max("id").alias("high")
+
+    def before(*place: str) -> DataFrame:
+        span = Window.partitionBy("code", *place).orderBy("day").rangeBetween(-days, -1)
+        found = incidents.groupBy("code", *place, "day").agg(low, high)
+        return found.select("code", *place, "day", F.struct(F.min("low").over(span).alias("low"), F.max("high").over(span).alias("high")).alias(f"by_{place[0]}"))
+
+    def another(low: Column, high: Column) -> Column:
+        return F.coalesce((low != F.col("id")) | (high != F.col("id")), F.lit(False))
+
+    seen = incidents.join(before("x", "y"), ["code", "x", "y", "day"]).join(before("cx", "cy"), ["code", "cx", "cy", "day"]).select(
+        *incidents.columns, another(F.col("by_x.low"), F.col("by_x.high")).alias("same"), another(F.col("by_cx.low"), F.col("by_cx.high")).alias("near"))
+
+    around = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
+                                 for i in range(-2, 3) for j in range(-2, 3) for k in (-1, 0) if i or j]))
+    asked = seen.where(~F.col("near")).select("code", "x", "y", "day", "id", "n", "cx", "cy", around.alias("step")).select(
+        "code", "x", "y", "day", "id", "n", (F.col("cx") + F.col("step.i")).alias("cx"), (F.col("cy") + F.col("step.j")).alias("cy"),
+        (F.floor(F.col("day") / days) + F.col("step.k")).alias("period"))
+
+    def gap(place: str, square: str) -> Column:
+        return F.greatest(F.col(square) * side - F.col(place), F.col(place) - F.col(square) * side - side + 1, F.lit(0))
+
+    asked = asked.where(gap("x", "cx") * gap("x", "cx") + gap("y", "cy") * gap("y", "cy") <= feet * feet)
+    places = incidents.groupBy("code", "cx", "cy", F.floor(F.col("day") / days).alias("period"), F.col("x").alias("px"), F.col("y").alias("py"),
+                               F.col("day").alias("then")).agg(low, high)
+    far_x, far_y = F.col("x") - F.col("px"), F.col("y") - F.col("py")
+    a, b = asked.alias("a"), places.alias("b")
+    same_square = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("code", "cx", "cy", "period")]
+    close = a.join(b, [*same_square, (F.col("day") - F.col("then")).between(1, days), far_x * far_x + far_y * far_y <= feet * feet,
+                       another(F.col("low"), F.col("high"))], "left_semi").select("code", "x", "y", "day", "id", "n").distinct()
+    none = F.lit(0).cast("bigint")
+    counted = seen.select("code", "n", F.when(F.col("near"), F.col("n")).otherwise(0).alias("near"), F.when(F.col("same"), F.col("n")).otherwise(0).alias("same"))
+    return counted.union(close.select("code", none, "n", none)).groupBy("code").agg(
+        F.sum("n").alias("incidents"), F.sum("near").alias("near_repeats"), F.sum("same").alias("same_spot")).withColumn(
+        "share", F.col("near_repeats") / F.col("incidents"))

@@ -9,14 +9,17 @@ so the single ordered exports stay small at any input size.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.columns import MAJOR_CODES
+from blotter.columns import CODE, MAJOR_CODES
+from blotter.functions.cells import parse_int
 from blotter.operators import counts as C
-from blotter.operators.prepare import filter_valid_dates, filter_valid_instants
+from blotter.operators.prepare import date_valid, filter_valid_dates, filter_valid_instants, instant_valid
 from blotter.plans import duck as D
-from blotter.sources.sinks import output_path, read_delimited, write_delimited, write_single_csv
+from blotter.sources.sinks import output_path, read_delimited, store_and_read, write_delimited, write_single_csv
 from blotter.sources.tables import complaints
 
 
@@ -130,6 +133,30 @@ def report_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
     return C.report_delays(complaints(spark, folder))
 
 
+def precinct_period_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each precinct's complaints per code over the last four weeks and the year to date, beside those of a year before."""
+    daily = C.daily_precinct_reports(complaints(spark, folder))
+    return C.compare_periods(store_and_read(daily, output_path(spark, "daily_precinct_reports", folder)))
+
+
+def count_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every count file back and compare its total with the complaints that it should count."""
+    code = parse_int(CODE)
+    source = complaints(spark, folder).agg(
+        F.count_if(date_valid()).alias("dates"), F.count_if(instant_valid()).alias("instants"),
+        F.count_if(code.isNotNull() & (code != 0)).alias("codes"))
+    files = {
+        yearly_offence_counts: "dates", month_of_year_offence_counts: "dates", weekday_offence_counts: "dates",
+        hourly_offence_counts: "instants", daily_offence_counts: "dates", year_month_offence_counts: "dates",
+        borough_year_offence_counts: "codes", daily_totals: "dates",
+    }
+    totals = [job(spark, folder).agg(F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum("count"), F.lit(0)).alias("total")).select(
+        F.lit(job.__name__).alias("name"), "n_rows", "total", F.lit(rows).alias("rows")) for job, rows in files.items()]
+    known = source.select(F.explode(F.create_map(*[x for c in source.columns for x in (F.lit(c), F.col(c))])).alias("rows", "source_rows"))
+    return reduce(DataFrame.union, totals).join(known, "rows").select(
+        "name", "n_rows", "total", "source_rows", (F.col("source_rows") - F.col("total")).alias("missing"))
+
+
 # DuckDB statements computing the same results over the tables as views.
 
 _DV = D.date_valid()
@@ -243,3 +270,28 @@ SELECT code, count(*) AS n, count(*) FILTER (WHERE days = 0) AS same_day, avg(da
 FROM (SELECT {D.good_date('RPT_DT')} - {D.good_date('CMPLNT_FR_DT', (1900, 2015))} AS days, {_CODE} AS code FROM complaints)
 WHERE days >= 0 GROUP BY code
 """
+
+PRECINCT_PERIOD_REPORT_SQL = f"""
+WITH r AS (SELECT {D.good_date('RPT_DT')} AS d, {D.integer('ADDR_PCT_CD')} AS precinct, {_CODE} AS code FROM complaints),
+e AS (SELECT max(d) AS l, CAST(max(d) - INTERVAL 1 YEAR AS DATE) AS p FROM r),
+c AS (SELECT precinct, code, count(*) FILTER (WHERE d > l - 28 AND d <= l) AS last_28, count(*) FILTER (WHERE d > p - 28 AND d <= p) AS prior_28,
+             count(*) FILTER (WHERE year(d) = year(l)) AS ytd, count(*) FILTER (WHERE year(d) = year(p) AND d <= p) AS prior_ytd
+      FROM r CROSS JOIN e WHERE d IS NOT NULL GROUP BY precinct, code)
+SELECT *, CASE WHEN prior_ytd > 0 THEN 100.0::DOUBLE * (ytd - prior_ytd) / prior_ytd END AS ytd_change FROM c
+WHERE last_28 + prior_28 + ytd + prior_ytd > 0
+"""
+
+_COUNTED = {
+    "yearly_offence_counts": (YEARLY_OFFENCE_COUNTS_SQL, DATE_VALID_COMPLAINTS_SQL),
+    "month_of_year_offence_counts": (MONTH_OF_YEAR_OFFENCE_COUNTS_SQL, DATE_VALID_COMPLAINTS_SQL),
+    "weekday_offence_counts": (WEEKDAY_OFFENCE_COUNTS_SQL, DATE_VALID_COMPLAINTS_SQL),
+    "hourly_offence_counts": (HOURLY_OFFENCE_COUNTS_SQL, INSTANT_VALID_COMPLAINTS_SQL),
+    "daily_offence_counts": (DAILY_OFFENCE_COUNTS_SQL, DATE_VALID_COMPLAINTS_SQL),
+    "year_month_offence_counts": (YEAR_MONTH_OFFENCE_COUNTS_SQL, DATE_VALID_COMPLAINTS_SQL),
+    "borough_year_offence_counts": (BOROUGH_YEAR_OFFENCE_COUNTS_SQL, f"SELECT * FROM complaints WHERE {_CODE} <> 0"),
+    "daily_totals": (DAILY_TOTALS_SQL, DATE_VALID_COMPLAINTS_SQL),
+}
+COUNT_FILE_RECONCILIATION_SQL = " UNION ALL ".join(
+    f"SELECT *, source_rows - total AS missing FROM (SELECT '{name}' AS name, (SELECT count(*) FROM ({counts})) AS n_rows, "
+    f"(SELECT CAST(coalesce(sum(count), 0) AS BIGINT) FROM ({counts})) AS total, (SELECT count(*) FROM ({rows})) AS source_rows)"
+    for name, (counts, rows) in _COUNTED.items())

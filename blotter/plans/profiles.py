@@ -130,7 +130,18 @@ def distinct_complaints(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the four numeric location columns."""
-    return PR.describe_numeric(complaints(spark, folder))
+    counts = PR.numeric_counts(complaints(spark, folder))
+    return PR.describe_counts(store_and_read(counts, output_path(spark, "coordinate_counts", folder)))
+
+
+def field_dependency_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each code goes with one label, law category or borough, and how many complaints disagree."""
+    return PR.field_dependencies(complaints(spark, folder))
+
+
+def inferred_export_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The type that fits every filled cell of each column, and how many cells fit each candidate."""
+    return PR.infer_types(complaints(spark, folder))
 
 
 def numeric_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,3 +284,24 @@ FROM (SELECT {x} AS x, {y} AS y FROM complaints) WHERE x IS NOT NULL AND y IS NO
 NUMERIC_CORRELATION_MATRIX_SQL = " UNION ALL ".join(
     _pair_sql(a, b) for a in NUMERIC_LOCATION_COLUMNS for b in NUMERIC_LOCATION_COLUMNS
 )
+
+FIELD_DEPENDENCY_AUDIT_SQL = " UNION ALL ".join(f"""
+SELECT '{a}' AS determinant, '{b}' AS dependent, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_rows, count(*) AS n_values,
+       count(*) FILTER (WHERE kinds > 1) AS n_conflicting, CAST(coalesce(sum(n - most), 0) AS BIGINT) AS n_disagreeing
+FROM (SELECT a, sum(c) AS n, max(c) AS most, count(*) AS kinds
+      FROM (SELECT {D.clean(a)} AS a, {D.clean(b)} AS b, count(*) AS c FROM complaints GROUP BY ALL)
+      WHERE a IS NOT NULL AND b IS NOT NULL GROUP BY a)""" for a, b in PR.DEPENDENCIES)
+
+
+def _types_sql(c: str) -> str:
+    number = f"regexp_full_match(v, '{D.NUMBER_RE}')"
+    fits = {"integer": "regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL", "number": number,
+            "date": f"{D.date('v')} IS NOT NULL", "time": f"{D.time('v')} IS NOT NULL"}
+    counts = ", ".join(f"count(*) FILTER (WHERE {fit}) AS n_{kind}" for kind, fit in fits.items())
+    kinds = " ".join(f"WHEN n_{kind} = n_filled THEN '{kind}'" for kind in fits)
+    return f"""SELECT '{c}' AS column_name, CASE WHEN n_filled = 0 THEN NULL {kinds} ELSE 'text' END AS inferred_type, *
+    FROM (SELECT count(*) AS n_filled, {counts}, CAST(max(length(v)) AS INTEGER) AS max_length
+          FROM (SELECT {D.clean(f'CAST({c} AS VARCHAR)')} AS v FROM complaints) WHERE v IS NOT NULL)"""
+
+
+INFERRED_EXPORT_SCHEMA_SQL = " UNION ALL ".join(map(_types_sql, COMPLAINT_COLUMNS))

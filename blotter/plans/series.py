@@ -122,6 +122,23 @@ def daily_totals_vs_temperature(spark: SparkSession, folder: str, years: tuple[i
     return S.pearson_test(pairs, "count", "tmax").select("n", "r", "p")
 
 
+def weather_days(spark: SparkSession, folder: str, years: tuple[int, int]) -> DataFrame:
+    """One row per station and day of the years with a temperature and rain, and 0/1 marks of special kinds of days."""
+    date = F.try_to_date(F.col("DATE").cast("string"), "yyyyMMdd")
+    days = read_table(spark, folder, "weather").dropDuplicates(["STATION", "DATE"]).select(
+        date.alias("date"), F.col("TMAX").alias("tmax"), F.col("PRCP").alias("prcp")).dropna().where(F.year("date").between(*years))
+    special = read_table(spark, folder, "special_days").select("month_day", F.lit(1).alias("special_day")).distinct()
+    return days.withColumn("month_day", F.date_format("date", "MM-dd")).join(special, "month_day", "left").select(
+        "date", "tmax", "prcp", (F.weekday("date") >= 5).cast("int").alias("weekend"), F.coalesce("special_day", F.lit(0)).alias("special_day"),
+        (F.dayofmonth("date") == 1).cast("int").alias("first_of_month"))
+
+
+def daily_offence_drivers(spark: SparkSession, folder: str, years: tuple[int, int] = (2009, 2015)) -> DataFrame:
+    """How temperature, rain, weekends, special days and first days of a month jointly move each code's daily count."""
+    counts = C.counts_by_date(complaints(spark, folder)).where("code is not null")
+    return S.least_squares(counts, weather_days(spark, folder, years), ["tmax", "prcp", "weekend", "special_day", "first_of_month"])
+
+
 def offence_price_correlation_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Per code, r of its smoothed standardised monthly trend against the price index, ranked by |r|."""
     trends = offence_monthly_trends(spark, folder).withColumn(
