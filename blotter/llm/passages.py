@@ -121,18 +121,33 @@ def find_chains(matches: DataFrame) -> DataFrame:
         run, "key bigint, chain bigint, other bigint, start bigint, end bigint, `from` bigint, `to` bigint")
 
 
+def equal_words(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two texts have in common from their beginnings on, without a gap."""
+    size = min(len(a), len(b))
+    return int(np.argmin(np.append(a[:size] == b[:size], False)))
+
+
+def numbered(hashes: np.ndarray) -> np.ndarray:
+    """Hashes that also differ by how often the same one came before, so that none occurs twice."""
+    order = np.argsort(hashes, kind="stable")
+    place = np.arange(len(hashes))
+    new = np.r_[True, hashes[order][1:] != hashes[order][:-1]][:len(hashes)]
+    earlier = np.empty(len(hashes), np.uint64)
+    earlier[order] = place - np.maximum.accumulate(np.where(new, place, 0))
+    return hashes + earlier * np.uint64(0x9E3779B97F4A7C15)
+
+
 def align(text: bytes, other: bytes) -> list[tuple[int, int, int]]:
     """What of `text` recurs in `other` in the same order: (first byte, last byte, words) of each stretch.
 
-    Shingles that occur once in both texts are matched, and the longest rising row of matches is
-    the alignment. Stretches join as long as SIMILARITY of their words recur, those between them included.
+    The first, second and later occurrences of a shingle are matched with those in the other text,
+    and the longest rising row of matches is the alignment. Stretches join as long as SIMILARITY of their words recur, those between them included.
+    At both ends they go on for as long as the words are equal, also where these repeat in one text.
     """
     words = split_words([text, other])
     hashes, edge = words.hashes(), int(words.edges[1])
     left, right = shingle_hashes(hashes[:edge], SHINGLE_WORDS), shingle_hashes(hashes[edge:], SHINGLE_WORDS)
-    (a, at_a, n_a), (b, at_b, n_b) = (np.unique(x, return_index=True, return_counts=True) for x in (left, right))
-    _, i, j = np.intersect1d(a[n_a == 1], b[n_b == 1], assume_unique=True, return_indices=True)
-    here, there = at_a[n_a == 1][i], at_b[n_b == 1][j]
+    _, here, there = np.intersect1d(numbered(left), numbered(right), assume_unique=True, return_indices=True)
     order = np.argsort(here)
     here, there = here[order], there[order].tolist()
     ends: list[int] = []
@@ -165,6 +180,13 @@ def align(text: bytes, other: bytes) -> list[tuple[int, int, int]]:
             part = [last[0], part[1], last[2] + same + part[2], last[3], part[4]]
             joined.pop()
         joined.append(part)
+    theirs, done = hashes[edge:], (0, 0)
+    hashes = hashes[:edge]
+    for part, following in zip(joined, [*joined[1:], [edge, 0, 0, len(theirs), 0]]):
+        more = equal_words(hashes[done[0]:part[0]][::-1], theirs[done[1]:part[3]][::-1])
+        part[0], part[3] = part[0] - more, part[3] - more
+        more = equal_words(hashes[part[1]:following[0]], theirs[part[4]:following[3]])
+        done = part[1], part[4] = part[1] + more, part[4] + more
     return [(int(words.starts[x[0]]), int(words.ends[x[1] - 1]), x[1] - x[0]) for x in joined]
 
 

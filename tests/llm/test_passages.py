@@ -87,3 +87,12 @@ def test_alignment_joins_stretches_around_edits():
     other = words[:50] + ["new", "words"] + words[51:]
     assert align(" ".join(words).encode(), " ".join(other).encode()) == [(0, len(" ".join(words)), 100)]
     assert align(b"a b c", b"a b c d e f") == []
+
+
+def test_passages_of_repeated_lines():
+    # Made-up text: a copied paragraph that says the same lines over and over.
+    lines = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(3)]
+    text, own = "\n".join(lines * 4), " ".join(f"own{i}" for i in range(30))
+    data = f"{own} {text}".encode()
+    assert align(data, text.encode()) == [(len(own) + 1, len(data), 144)]
+    assert align(text.encode(), ("z " * 9 + text).encode()) == [(0, len(text), 144)]
