@@ -16,7 +16,7 @@ from blotter.columns import (
     PROFILED_COLUMNS,
 )
 from blotter.functions.cells import (
-    NUMBER_SHAPE, blank, clean_text, parse_date, parse_int, parse_number, parse_point, parse_time, trimmed, with_cell_tags,
+    CLOCK_SHAPE, DATE_SHAPE, INT_SHAPE, NUMBER_SHAPE, blank, clean_text, parse_number, parse_point, trimmed, with_cell_tags,
 )
 
 
@@ -110,7 +110,7 @@ def numeric_counts(df: DataFrame, cols: list[str] = NUMERIC_LOCATION_COLUMNS) ->
     return numeric_cells(df, cols).where("v is not null").groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("count"))
 
 
-def describe_counts(counts: DataFrame, cols: list[str] = NUMERIC_LOCATION_COLUMNS, ranges: int = 64) -> DataFrame:
+def describe_counts(counts: DataFrame, cols: list[str] = NUMERIC_LOCATION_COLUMNS, ranges: int = 16) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each column in `counts` (see `numeric_counts`).
 
     Each column's distinct values are cut into `ranges` of about equal size. Running counts within
@@ -301,9 +301,10 @@ def infer_types(df: DataFrame, cols: list[str] = COMPLAINT_COLUMNS) -> DataFrame
     filled cells has no type.
     """
     cells = long_cells(df, cols, parse=lambda c: clean_text(F.col(c).cast("string"))).where("value is not null")
+    # The cells are trimmed already. Short checks keep the generated code small enough to be compiled.
     value = F.col("value")
-    fits = {"integer": parse_int(value, "bigint").isNotNull(), "number": value.rlike(NUMBER_SHAPE),
-            "date": parse_date(value).isNotNull(), "time": parse_time(value).isNotNull()}
+    fits = {"integer": value.rlike(INT_SHAPE) & value.try_cast("bigint").isNotNull(), "number": value.rlike(NUMBER_SHAPE),
+            "date": F.when(value.rlike(DATE_SHAPE), F.try_to_date(value, "MM/dd/yyyy")).isNotNull(), "time": value.rlike(CLOCK_SHAPE)}
     found = cells.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"), *[F.count_if(fit).alias(f"n_{kind}") for kind, fit in fits.items()],
         F.max(F.length(value)).alias("max_length"))
