@@ -1,8 +1,9 @@
 """Passages that repeat across documents, word for word or nearly so.
 
 Every document gives sparse seeds, hashes of five neighbouring words. A seed that several
-documents share is matched with one of them, so the work grows with the seeds and not with the
-pairs of documents that share them. The matches of two documents are chained in the order of both
+documents share is matched with one of them, and so is each run of two or three shared seeds: a
+common phrase may stand first elsewhere, but a longer run leads to a text that holds more of the
+passage. So the work grows with the seeds and not with the pairs of documents that share them. The matches of two documents are chained in the order of both
 texts, with costs for gaps, and the texts around each chain are aligned to find what repeats.
 """
 
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.stages import stored
@@ -23,9 +24,11 @@ from blotter.sources.tables import read_table
 SHINGLE_WORDS = 5
 #: Of this many neighbouring seeds one is kept, the same one wherever the words recur.
 WINDOW = 16
-#: Least words of a passage, and of a chain that can be a part of one.
+#: Most shared seeds in a row that are looked up together.
+RUN_SEEDS = 3
+#: Least words of a passage, and of a stretch that can be a part of one.
 LEAST_WORDS = 50
-CHAIN_WORDS = 12
+STRETCH_WORDS = 12
 #: Share of a passage's words that must recur in the same order.
 SIMILARITY = 0.8
 #: Cost of a word between two matches, in matched words.
@@ -63,6 +66,23 @@ def seeds(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), "text").mapInArrow(run, "key bigint, hash bigint, word int, start int, end int")
 
 
+def shared_runs(found: DataFrame) -> DataFrame:
+    """Rows (key, run, word, start, end): each seed that several documents hold, and the runs of RUN_SEEDS that it begins.
+
+    A document's seeds that no other one holds are passed over, so a run also spans words that only this document has.
+    """
+    common = found.groupBy("hash").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("hash")
+    # Stored, so that both sides of the join come straight from a shuffle and Spark can split a very common seed.
+    kept = found.join(stored(common, "common"), "hash").dropDuplicates(["key", "word"])
+    order = Window.partitionBy("key").orderBy("word")  # a window holds one document
+    runs, following = [F.struct(F.col("hash").alias("run"), "end")], [F.col("hash")]
+    for i in range(1, RUN_SEEDS):
+        following.append(F.lead("hash", i).over(order))
+        runs.append(F.struct(F.when(following[-1].isNotNull(), F.xxhash64(*following)).alias("run"), F.lead("end", i).over(order).alias("end")))
+    return kept.select("key", "word", "start", F.array(*runs).alias("runs")).select(
+        "key", "word", "start", F.explode("runs").alias("of")).select("key", "of.run", "word", "start", "of.end").where("run is not null")
+
+
 def chain_matches(here: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
     """Chains of matches that rise in both texts, best first; each match is in one chain at most.
 
@@ -101,8 +121,23 @@ def chain_matches(here: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
     return chains
 
 
+def near_chains(chains: list[list[int]]) -> list[list[int]]:
+    """Join chains (start, end, from, to) that follow each other within MARGIN in both texts, and drop those inside others."""
+    joined: list[list[int]] = []
+    for start, end, low, high in sorted(chains):
+        for last in joined[:-9:-1]:
+            if end <= last[1] and last[2] <= low and high <= last[3]:
+                break
+            if 0 <= start - last[1] <= MARGIN and 0 <= low - last[3] <= MARGIN:
+                last[1], last[3] = end, high
+                break
+        else:
+            joined.append([start, end, low, high])
+    return joined
+
+
 def find_chains(matches: DataFrame) -> DataFrame:
-    """Chains between each document and others: byte ranges (start, end) in `key` and (from, to) in `other`."""
+    """Chains between each document and others: byte ranges (start, end) in `key` and (from, to) in `other`. A single match is one too."""
 
     def run(table: pa.Table) -> pa.Table:
         key = table.column("key")[0].as_py()
@@ -110,10 +145,9 @@ def find_chains(matches: DataFrame) -> DataFrame:
         m = m[np.lexsort((m[:, 4], m[:, 1], m[:, 0]))]
         rows = []
         for part in np.split(m, np.flatnonzero(np.diff(m[:, 0])) + 1):
-            for chain in chain_matches(part[:, 1], part[:, 4]):
-                first, last = part[chain[0]], part[chain[-1]]
-                if last[1] + SHINGLE_WORDS - first[1] >= CHAIN_WORDS:
-                    rows.append((key, len(rows), first[0], first[2], last[3], first[5], last[6]))
+            chains = chain_matches(part[:, 1], part[:, 4]) if len(part) > 1 else [np.zeros(1, np.int64)]
+            ranges = [[int(part[c[0], 2]), int(part[c, 3].max()), int(part[c[0], 5]), int(part[c, 6].max())] for c in chains]
+            rows += [(key, len(rows) + i, int(part[0, 0]), *x) for i, x in enumerate(near_chains(ranges))]
         columns = np.array(rows, np.int64).reshape(-1, 7).T
         return pa.table(list(map(pa.array, columns)), names=["key", "chain", "other", "start", "end", "from", "to"])
 
@@ -198,13 +232,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     and `key` (see `document_key`). So without these passages one copy of each is left. Null and
     short texts hold none; repeated rows are one document; other columns are ignored.
     """
-    found = stored(seeds(docs), "seeds")
+    runs = stored(shared_runs(stored(seeds(docs), "seeds")), "runs")
     one = F.min(F.struct("key", "word", "start", "end"))
-    # Stored, so that both sides of the join come straight from a shuffle and Spark can split a very common seed.
-    shared = stored(found.groupBy("hash").agg(one.alias("first"), F.max("key").alias("last")).where("first.key <> last"), "shared")
-    matches = found.join(shared, "hash").where(F.col("key") != F.col("first.key")).select(
+    shared = stored(runs.groupBy("run").agg(one.alias("first"), F.max("key").alias("last")).where("first.key <> last"), "shared")
+    matches = runs.join(shared, "run").where(F.col("key") != F.col("first.key")).select(
         "key", "word", "start", "end", F.col("first.key").alias("other"), F.col("first.word").alias("there"),
-        F.col("first.start").alias("from"), F.col("first.end").alias("to"))
+        F.col("first.start").alias("from"), F.col("first.end").alias("to")).distinct()
     chains = stored(find_chains(matches), "chains")
     sides = F.array(
         F.struct(F.col("key").alias("of"), F.lit(True).alias("own"), F.greatest(F.col("start") - MARGIN, F.lit(0)).alias("low"), F.col("end").alias("high")),
@@ -222,7 +255,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(at, low + a, low + b, n) for at, (low, text, other) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("low", "data", "other"))))
-                    for a, b, n in align(text, other) if n >= CHAIN_WORDS]
+                    for a, b, n in align(text, other) if n >= STRETCH_WORDS]
             at, start, end, words = np.array(rows, np.int64).reshape(-1, 4).T
             took = batch.select(["key", "doc_id", "other_id"]).take(pa.array(at))
             yield pa.RecordBatch.from_arrays([*took.columns, pa.array(start), pa.array(end), pa.array(words)],

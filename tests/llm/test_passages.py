@@ -96,3 +96,16 @@ def test_passages_of_repeated_lines():
     data = f"{own} {text}".encode()
     assert align(data, text.encode()) == [(len(own) + 1, len(data), 144)]
     assert align(text.encode(), ("z " * 9 + text).encode()) == [(0, len(text), 144)]
+
+
+def test_common_phrases_do_not_hide_a_longer_passage(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(0, 200, 10):  # two documents share 60 words, and eight others hold the same phrases in other orders
+        shared = prose(rng, 60)
+        phrases = [shared[k:k + 10] for k in range(0, 60, 10)]
+        for j in range(10):
+            part = shared if j < 2 else [w for p in rng.sample(phrases, 6) for w in [*p, *prose(rng, 3)]]
+            rows.append((i + j, " ".join(prose(rng, 40) + part + prose(rng, 40))))
+    found = {r.doc_id for r in repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert {i - i % 10 for i in found if i % 10 < 2} == set(range(0, 200, 10))
