@@ -18,21 +18,27 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.stages import stored
-from blotter.llm.words import byte_slices, shingle_hashes, split_words
+from blotter.llm.words import byte_slices, mix, shingle_hashes, split_words
 from blotter.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 #: Of this many neighbouring seeds one is kept, the same one wherever the words recur.
-WINDOW = 16
+WINDOW = 4
 #: Most shared seeds in a row that are looked up together.
 RUN_SEEDS = 3
 #: Least words of a passage, and of a stretch that can be a part of one.
 LEAST_WORDS = 50
 STRETCH_WORDS = 12
+#: Pairs of neighbouring words that such a stretch shares at least: two words in twelve may differ, and break two pairs each.
+STRETCH_PAIRS = 6
 #: Share of a passage's words that must recur in the same order.
 SIMILARITY = 0.8
+#: A stretch ends where so many more words differ than agree.
+DROP = 6
 #: Cost of a word between two matches, in matched words.
 GAP_COST = 0.1
+#: Pairs of texts whose words are compared in one step.
+ALIGNED_TOGETHER = 500
 #: Bytes around a chain that are aligned too, since the first seed may lie inside the passage.
 MARGIN = 600
 
@@ -70,15 +76,18 @@ def shared_runs(found: DataFrame) -> DataFrame:
     """Rows (key, run, word, start, end): each seed that several documents hold, and the runs of RUN_SEEDS that it begins.
 
     A document's seeds that no other one holds are passed over, so a run also spans words that only this document has.
+    Runs with a seed that only two documents hold are left out: that seed already leads from one to the other.
     """
-    common = found.groupBy("hash").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("hash")
+    common = found.groupBy("hash").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("times")).where(
+        "low <> high").select("hash", (F.col("times") > 2).alias("many"))
     # Stored, so that both sides of the join come straight from a shuffle and Spark can split a very common seed.
     kept = found.join(stored(common, "common"), "hash").dropDuplicates(["key", "word"])
     order = Window.partitionBy("key").orderBy("word")  # a window holds one document
-    runs, following = [F.struct(F.col("hash").alias("run"), "end")], [F.col("hash")]
+    runs, following, many = [F.struct(F.col("hash").alias("run"), "end")], [F.col("hash")], F.col("many")
     for i in range(1, RUN_SEEDS):
         following.append(F.lead("hash", i).over(order))
-        runs.append(F.struct(F.when(following[-1].isNotNull(), F.xxhash64(*following)).alias("run"), F.lead("end", i).over(order).alias("end")))
+        many = many & F.lead("many", i).over(order)
+        runs.append(F.struct(F.when(many, F.xxhash64(*following)).alias("run"), F.lead("end", i).over(order).alias("end")))
     return kept.select("key", "word", "start", F.array(*runs).alias("runs")).select(
         "key", "word", "start", F.explode("runs").alias("of")).select("key", "of.run", "word", "start", "of.end").where("run is not null")
 
@@ -161,6 +170,32 @@ def equal_words(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.argmin(np.append(a[:size] == b[:size], False)))
 
 
+def similar_words(a: np.ndarray, b: np.ndarray, spare: float) -> tuple[int, int, int]:
+    """How far two texts go on alike from their beginnings, past edits: words of each, and how many of these are equal.
+
+    Equal words count for going on and others against it, until DROP more speak against it than at the best place.
+    `spare` is by how many words the text before is more alike than SIMILARITY asks, which the whole may not fall below.
+    """
+    a, b = a.tolist(), b.tolist()
+    i = j = same = score = most = 0
+    best = 0, 0, 0
+    while i < len(a) and j < len(b) and score > most - DROP:
+        if a[i] == b[j]:
+            i, j, same, score = i + 1, j + 1, same + 1, score + 1
+            if score > most:
+                most = score
+                if same + spare >= SIMILARITY * i:
+                    best = i, j, same
+            continue
+        score -= 1
+        # A replaced, an added or a dropped word, whichever is followed by two equal ones.
+        steps = [(x, y) for x, y in ((1, 1), (1, 0), (0, 1)) if len(a) > i + x + 1 and len(b) > j + y + 1
+                 and a[i + x] == b[j + y] and a[i + x + 1] == b[j + y + 1]]
+        x, y = steps[0] if steps else (1, 1)
+        i, j = i + x, j + y
+    return best
+
+
 def numbered(hashes: np.ndarray) -> np.ndarray:
     """Hashes that also differ by how often the same one came before, so that none occurs twice."""
     order = np.argsort(hashes, kind="stable")
@@ -171,12 +206,25 @@ def numbered(hashes: np.ndarray) -> np.ndarray:
     return hashes + earlier * np.uint64(0x9E3779B97F4A7C15)
 
 
+def may_repeat(texts: list[bytes], others: list[bytes]) -> np.ndarray:
+    """The numbers of those pairs of texts that share enough pairs of words for a stretch of STRETCH_WORDS."""
+    words = split_words([*texts, *others])
+    pairs, owner = shingle_hashes(words.hashes(), 2), words.owner()
+    inside = owner[:-1] == owner[1:]
+    pairs, owner = pairs[inside[:len(pairs)]], owner[:-1][inside]
+    of = owner % max(1, len(texts))
+    pairs = mix(pairs + of.astype(np.uint64))
+    own = owner < len(texts)
+    shared = np.bincount(of[own][np.isin(pairs[own], pairs[~own])], minlength=len(texts))
+    return np.flatnonzero(shared >= STRETCH_PAIRS)
+
+
 def align(text: bytes, other: bytes) -> list[tuple[int, int, int]]:
     """What of `text` recurs in `other` in the same order: (first byte, last byte, words) of each stretch.
 
     The first, second and later occurrences of a shingle are matched with those in the other text,
     and the longest rising row of matches is the alignment. Stretches join as long as SIMILARITY of their words recur, those between them included.
-    At both ends they go on for as long as the words are equal, also where these repeat in one text.
+    At both ends they go on for as long as the words are equal, also where these repeat in one text, and then past edits.
     """
     words = split_words([text, other])
     hashes, edge = words.hashes(), int(words.edges[1])
@@ -218,9 +266,15 @@ def align(text: bytes, other: bytes) -> list[tuple[int, int, int]]:
     hashes = hashes[:edge]
     for part, following in zip(joined, [*joined[1:], [edge, 0, 0, len(theirs), 0]]):
         more = equal_words(hashes[done[0]:part[0]][::-1], theirs[done[1]:part[3]][::-1])
-        part[0], part[3] = part[0] - more, part[3] - more
+        part[0], part[2], part[3] = part[0] - more, part[2] + more, part[3] - more
         more = equal_words(hashes[part[1]:following[0]], theirs[part[4]:following[3]])
-        done = part[1], part[4] = part[1] + more, part[4] + more
+        part[1], part[2], part[4] = part[1] + more, part[2] + more, part[4] + more
+        mine, other_words, same = similar_words(
+            hashes[done[0]:part[0]][::-1], theirs[done[1]:part[3]][::-1], part[2] - SIMILARITY * (part[1] - part[0]))
+        part[0], part[2], part[3] = part[0] - mine, part[2] + same, part[3] - other_words
+        mine, other_words, same = similar_words(
+            hashes[part[1]:following[0]], theirs[part[4]:following[3]], part[2] - SIMILARITY * (part[1] - part[0]))
+        done = part[1], part[4] = part[1] + mine, part[4] + other_words
     return [(int(words.starts[x[0]]), int(words.ends[x[1] - 1]), x[1] - x[0]) for x in joined]
 
 
@@ -232,7 +286,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     and `key` (see `document_key`). So without these passages one copy of each is left. Null and
     short texts hold none; repeated rows are one document; other columns are ignored.
     """
-    runs = stored(shared_runs(stored(seeds(docs), "seeds")), "runs")
+    runs = stored(shared_runs(seeds(docs)), "runs")
     one = F.min(F.struct("key", "word", "start", "end"))
     shared = stored(runs.groupBy("run").agg(one.alias("first"), F.max("key").alias("last")).where("first.key <> last"), "shared")
     matches = runs.join(shared, "run").where(F.col("key") != F.col("first.key")).select(
@@ -254,8 +308,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(at, low + a, low + b, n) for at, (low, text, other) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("low", "data", "other"))))
-                    for a, b, n in align(text, other) if n >= STRETCH_WORDS]
+            rows = []
+            for begin in range(0, len(batch), ALIGNED_TOGETHER):
+                lows, texts, others = (batch.column(c).slice(begin, ALIGNED_TOGETHER).to_pylist() for c in ("low", "data", "other"))
+                for i in may_repeat(texts, others).tolist():
+                    rows += [(begin + i, lows[i] + a, lows[i] + b, n) for a, b, n in align(texts[i], others[i]) if n >= STRETCH_WORDS]
             at, start, end, words = np.array(rows, np.int64).reshape(-1, 4).T
             took = batch.select(["key", "doc_id", "other_id"]).take(pa.array(at))
             yield pa.RecordBatch.from_arrays([*took.columns, pa.array(start), pa.array(end), pa.array(words)],

@@ -109,3 +109,18 @@ def test_common_phrases_do_not_hide_a_longer_passage(spark):
             rows.append((i + j, " ".join(prose(rng, 40) + part + prose(rng, 40))))
     found = {r.doc_id for r in repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert {i - i % 10 for i in found if i % 10 < 2} == set(range(0, 200, 10))
+
+
+def test_edited_copies_are_found(spark):
+    rng = random.Random(5)
+    rows, cases = [], [(55, 0.1, 38), (120, 0.1, 40), (120, 0.2, 39)]  # words, share of them replaced, copies found of 40
+    for case, (size, share, _) in enumerate(cases):
+        for i in range(40):
+            words = prose(rng, size)
+            copy = list(words)
+            for k in rng.sample(range(size), int(size * share)):
+                copy[k] = prose(rng, 1)[0]
+            rows += [(case * 1000 + 2 * i + j, " ".join(prose(rng, 60) + part + prose(rng, 60))) for j, part in enumerate((words, copy))]
+    found = {r.doc_id // 2 for r in repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    for case, (_, _, least) in enumerate(cases):
+        assert sum(i // 500 == case for i in found) >= least, case
