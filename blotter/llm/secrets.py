@@ -1,7 +1,7 @@
 """Secret scans that also look inside encoded text.
 
 A text is scanned as it stands. Lines that hold URL escapes, Unicode escapes or runs of
-base64 go on a worklist: each kind of encoding is undone where it stands, compressed data
+base64 go on a worklist, those over which one run of base64 is wrapped together: each kind of encoding is undone where it stands, compressed data
 is unpacked, and the new layer is scanned and put on the list in turn, until no new layer
 appears. Every character of a layer knows its place in the original text, so whatever is
 found maps back to it.
@@ -10,12 +10,11 @@ found maps back to it.
 from __future__ import annotations
 
 import base64
-import binascii
-import gzip
 import html
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +35,13 @@ UNICODE_RUN = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|(&#[^;]+;)")
 #: The shortest secret that any pattern finds, 14 bytes, takes 19 characters of base64.
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{19,}={0,2}")
-ENCODED = re.compile(rf"{URL_RUN.pattern}|{UNICODE_RUN.pattern}|{BASE64_RUN.pattern}")
+BREAK = r"[ \t]*\r?\n[ \t>]*"
+#: A run that goes on over line ends, as mails and key files wrap it, also indented or quoted.
+WRAPPED_RUN = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{19,}}+(?:{BREAK}[A-Za-z0-9+/_-]++)+={{0,2}}")
+LINE_BREAK = re.compile(BREAK)
+#: Share of a decoded text's characters that may be neither printable nor white space.
+ODD_SHARE = 0.2
+ENCODED = re.compile(rf"{URL_RUN.pattern}|{UNICODE_RUN.pattern}|{WRAPPED_RUN.pattern}|{BASE64_RUN.pattern}")
 REDACTED = "[secret]"
 
 Span = tuple[str, int, int]
@@ -48,48 +53,95 @@ def find_spans(text: str) -> list[Span]:
             for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
 
 
-def _from_url(run: str) -> str | None:
-    return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
+def _from_url(run: str) -> tuple[int, str]:
+    return 0, bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
 
 
-def _from_unicode(run: str) -> str | None:
+def _from_unicode(run: str) -> tuple[int, str]:
     made = ESCAPE.sub(lambda m: html.unescape(m[3]) if m[3] else chr(int(m[1] or m[2], 16)), run)
-    return made.encode("utf-16", "surrogatepass").decode("utf-16", "replace")  # joins surrogate pairs
+    return 0, made.encode("utf-16", "surrogatepass").decode("utf-16", "replace")  # joins surrogate pairs
 
 
-def _from_base64(run: str) -> str | None:
-    """The text in a run of base64, unpacked if compressed; None if it holds no text."""
+def _bytes(run: str) -> bytes:
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        data = base64.b64decode(body[:len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
-        while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
-            data = gzip.decompress(data) if data[0] == 0x1F else zlib.decompress(data)
-        made = data.decode("utf-8")
-    except (binascii.Error, ValueError, OSError, EOFError, zlib.error):
-        return None
-    return made if made.replace("\n", "").replace("\r", "").replace("\t", "").isprintable() else None
+    return base64.b64decode(body[:len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
+
+
+def _is_packed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0
+
 
+def _unpack(data: bytes) -> bytes:
+    """Decompressed gzip or zlib data; what follows its last part is no part of it."""
+    parts = []
+    while _is_packed(data):
+        stream = zlib.decompressobj(47)  # either format
+        parts.append(stream.decompress(data))
+        data = stream.unused_data
+    return b"".join(parts)
 
-DECODERS: list[tuple[re.Pattern, Callable[[str], str | None]]] = [
-    (URL_RUN, _from_url), (UNICODE_RUN, _from_unicode), (BASE64_RUN, _from_base64)]
+
+def _is_text(text: str) -> bool:
+    """Whether all but single characters are printable or white space."""
+    return sum(c == "\ufffd" or not (c.isprintable() or c.isspace()) for c in text) <= ODD_SHARE * len(text)
+
+
+def _text(run: str) -> str | None:
+    """The text in a run of base64, unpacked if compressed; None if it holds no text."""
+    try:
+        data = _bytes(run)
+        while _is_packed(data):
+            data = _unpack(data)
+    except (ValueError, zlib.error):
+        return None
+    made = data.decode("utf-8", "replace")
+    return made if _is_text(made) else None
+
+
+def _from_base64(run: str) -> tuple[int, str] | None:
+    """The text in a run, or else in what follows one of its slashes or line ends, since a path or word may come before it."""
+    lines = LINE_BREAK.split(run)
+    whole = "".join(lines)
+    made = _text(whole)
+    if made is not None:
+        return 0, made
+    for at in sorted({*accumulate(map(len, lines[:-1])), *(m.end() for m in re.finditer("/", whole))}):
+        if len(whole) - at < 19:
+            break
+        head = _bytes(whole[at:at + 24])
+        if _is_packed(head) or _is_text(head[:-3].decode("utf-8", "replace")):
+            made = _text(whole[at:])
+            if made is not None:
+                return at, made
+    return None
+
+
+Decoder = Callable[[str], tuple[int, str] | None]
+#: Each gives the text in a run, and how many of the run's characters, without line breaks, stand before it.
+DECODERS: list[tuple[re.Pattern, Decoder]] = [
+    (URL_RUN, _from_url), (UNICODE_RUN, _from_unicode), (BASE64_RUN, _from_base64), (WRAPPED_RUN, _from_base64)]
 
 
 def decode_layer(text: str, starts: np.ndarray, ends: np.ndarray, pattern: re.Pattern,
-                 decode: Callable[[str], str | None]) -> tuple[str, np.ndarray, np.ndarray] | None:
+                 decode: Decoder) -> tuple[str, np.ndarray, np.ndarray] | None:
     """Undo one encoding wherever it occurs, keeping each character's place; None if nothing changes.
 
-    A decoded character takes its share of the run's place by its position in it.
+    A decoded character takes its share of the run's characters by its position in it.
     """
     parts, places, done = [], [], 0
     for m in pattern.finditer(text):
-        made = decode(m[0])
-        if made is None or made == m[0]:
+        found = decode(m[0])
+        if found is None or found[1] == m[0]:
             continue
-        parts += [text[done:m.start()], made]
-        low, high = int(starts[m.start()]), int(ends[m.end() - 1])
-        edges = low + np.arange(len(made) + 1) * (high - low) / max(1, len(made))
-        places += [(starts[done:m.start()], ends[done:m.start()]),
-                   (np.floor(edges[:-1]).astype(np.int64), np.ceil(edges[1:]).astype(np.int64))]
+        skipped, made = found
+        kept = np.ones(len(m[0]), bool)
+        for gap in LINE_BREAK.finditer(m[0]):
+            kept[gap.start():gap.end()] = False
+        kept = m.start() + np.flatnonzero(kept)[skipped:]
+        parts += [text[done:kept[0]], made]
+        share, size = np.arange(len(made) + 1) * len(kept), max(1, len(made))
+        places += [(starts[done:kept[0]], ends[done:kept[0]]),
+                   (starts[kept[share[:-1] // size]], ends[kept[-(-share[1:] // size) - 1]])]
         done = m.end()
     if not parts:
         return None
@@ -98,7 +150,7 @@ def decode_layer(text: str, starts: np.ndarray, ends: np.ndarray, pattern: re.Pa
 
 
 def hidden_spans(line: str, offset: int) -> set[Span]:
-    """Secrets in all layers under a line that begins at `offset` of its text."""
+    """Secrets in all layers under a line, or several, that begins at `offset` of its text."""
     place = np.arange(len(line)) + offset
     work, seen, found = [(line, place, place + 1)], {line}, set()
     while work:
@@ -115,12 +167,17 @@ def hidden_spans(line: str, offset: int) -> set[Span]:
 def scan_text(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets that stand in the text itself, and those with the ones under its encodings, by start and kind."""
     plain = find_spans(text)
-    found, done = set(plain), -1
+    found, lines = set(plain), []
     for m in ENCODED.finditer(text):
-        if m.start() > done:
-            start, done = text.rfind("\n", 0, m.start()) + 1, text.find("\n", m.end())
-            done = done if done >= 0 else len(text)
-            found |= hidden_spans(text[start:done], start)
+        if not lines or m.end() > lines[-1][1]:
+            end = text.find("\n", m.end())
+            end = end if end >= 0 else len(text)
+            if lines and m.start() <= lines[-1][1]:
+                lines[-1][1] = end
+            else:
+                lines.append([text.rfind("\n", 0, m.start()) + 1, end])
+    for start, end in lines:
+        found |= hidden_spans(text[start:end], start)
 
     def order(span: Span) -> tuple[int, int, int]:
         return span[1], RANK[span[0]], span[2]
