@@ -1,8 +1,9 @@
 """Conversations from messages that quote each other.
 
 Quoted lines begin with `>`, once for each level. Without its first level, a quoted passage is
-what an earlier message says, quotes included. So passages are normalised, hashed and joined to
-the messages or paragraphs with the same hash, and these links order the conversation.
+what an earlier message says, quotes included, and so on for each further level. So the passages of
+all levels and their paragraphs are normalised, hashed and joined to the messages or paragraphs with
+the same hash, and these links order the conversation.
 """
 
 from __future__ import annotations
@@ -34,11 +35,23 @@ def quote_depth(text: Column) -> Column:
     return F.coalesce(F.array_max(F.transform(marks, lambda m: F.length(F.translate(m, " \t", "")))), F.lit(0))
 
 
+def quoted_passages(text: Column) -> Column:
+    """All quotes in a message as an array of (level, said): what stands at least so deep, without the marks up to that level."""
+    def at(level: Column) -> Column:
+        marks = F.concat(F.lit(r"(?m)(?:^(?:[ \t]*+>){"), level.cast("string"), F.lit(r"}+[^\n]*(?:\n|\z))++"))
+        cut = F.concat(F.lit(r"(?m)^(?:[ \t]*+>){"), level.cast("string"), F.lit("}+ ?"))
+        return F.transform(F.regexp_extract_all(text, marks, F.lit(0)), lambda q: F.struct(
+            level.alias("level"), F.regexp_replace(q, cut, F.lit("")).alias("said")))
+
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(quote_depth(text), F.lit(1))), at))
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Find the message that each reply answers: rows (scope, id, parent) for replies whose quote is known.
 
-    `messages` has `scope`, within which messages quote each other, `id` and `text`. A quote of a
-    whole message counts first, then one of all its own words, as when older quotes were cut off,
+    `messages` has `scope`, within which messages quote each other, `id` and `text`. The shallowest
+    level with a known quote counts, and in it the longest passage. Of equally long ones a quote of a
+    whole message comes first, then one of all its own words, as when older quotes were cut off,
     then one of a paragraph, and then the smallest id. A null scope is one scope; a message never
     answers itself.
     """
@@ -49,14 +62,15 @@ def link_quotes(messages: DataFrame) -> DataFrame:
         F.transform(F.split(own_words(text), r"\n[ \t]*\n"), lambda p: F.struct(F.lit(2).alias("part"), passage_hash(p).alias("hash")))))
     originals = messages.select("scope", "id", keys.alias("key")).where("key.hash is not null").groupBy(
         "scope", F.col("key.hash").alias("hash")).agg(F.min(F.struct("key.part", "id")).alias("original"))
-    said = F.explode(F.transform(F.regexp_extract_all(text, F.lit(QUOTE), F.lit(0)),
-                                 lambda q: F.regexp_replace(q, r"(?m)^[ \t]*> ?", "")))
-    quoted = messages.select(F.col("scope").alias("in_scope"), F.col("id").alias("reply"), said.alias("said")).select(
-        "in_scope", "reply", F.explode(F.array_distinct(F.array(passage_hash(F.col("said")), passage_hash(own_words(F.col("said")))))
-                                       ).alias("quote")).where("quote is not null")
+    said = messages.select(F.col("scope").alias("in_scope"), F.col("id").alias("reply"), F.explode(quoted_passages(text)).alias("quote")).select(
+        "in_scope", "reply", "quote.*").withColumn("own", own_words(F.col("said")))
+    passages = F.array_distinct(F.concat(F.array("said", "own"), F.split("own", r"\n[ \t]*\n")))
+    quoted = said.select("in_scope", "reply", "level", F.explode(passages).alias("passage")).select(
+        "in_scope", "reply", "level", F.length(F.regexp_replace("passage", r"\s+", "")).alias("size"),
+        passage_hash(F.col("passage")).alias("quote")).where("quote is not null")
     found = quoted.join(originals, F.col("in_scope").eqNullSafe(F.col("scope")) & (F.col("quote") == F.col("hash")))
     return found.where(F.col("original.id") != F.col("reply")).groupBy("scope", F.col("reply").alias("id")).agg(
-        F.min("original").getField("id").alias("parent"))
+        F.min(F.struct("level", -F.col("size"), "original"))["original"]["id"].alias("parent"))
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
@@ -68,19 +82,30 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     it answers. Messages without a known quote begin a conversation; null text is empty. Rows of
     equal scope and id share their place.
 
-    A quote is shorter than the message around it, so links never form a circle. The way to the
-    first message doubles in length with each step, for those messages that have not reached it.
+    The way to the first message doubles in length with each step, for those messages that have not
+    reached it. Messages that say the same can seem to answer each other in a circle; the one with
+    the smallest id then begins the conversation.
     """
     links = stored(link_quotes(messages), "links")
-    ways = links.select("scope", "id", F.col("parent").alias("up"), F.lit(1).alias("depth"), F.lit(True).alias("open"))
+
+    def first_steps() -> DataFrame:
+        return links.select("scope", "id", F.col("parent").alias("up"), F.lit(1).alias("depth"), F.lit(True).alias("open"),
+                            F.col("parent").alias("least"))
+
+    ways = first_steps()
     while True:
-        above = ways.select(F.col("scope").alias("s"), F.col("id").alias("i"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        above = ways.select(F.col("scope").alias("s"), F.col("id").alias("i"), F.col("up").alias("next"), F.col("depth").alias("more"),
+                             F.col("least").alias("lower"))
         longer = ways.where("open").join(above, F.col("scope").eqNullSafe(F.col("s")) & (F.col("up") == F.col("i")), "left").select(
             "scope", "id", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("more").isNotNull().alias("open"))
+            F.col("more").isNotNull().alias("open"), F.least("least", "lower").alias("least"))
         ways = stored(longer.union(ways.where("not open")), "ways")
         if ways.where("open").isEmpty():
             break
+        circles = ways.where("open and id = least").select(F.col("scope").alias("s"), F.col("id").alias("i"))  # came back to itself
+        if not circles.isEmpty():
+            links = stored(links.join(circles, F.col("scope").eqNullSafe(F.col("s")) & (F.col("id") == F.col("i")), "left_anti"), "links")
+            ways = first_steps()
     placed = links.select(F.col("scope").alias("s"), F.col("id").alias("i"), "parent").join(
         ways.select(F.col("scope").alias("s2"), F.col("id").alias("i2"), "up", "depth"),
         F.col("s").eqNullSafe(F.col("s2")) & (F.col("i") == F.col("i2"))).select("s", "i", "parent", "up", "depth")

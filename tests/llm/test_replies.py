@@ -39,3 +39,18 @@ def test_long_chain_and_long_quotes(spark):
     out = build_conversations(spark.createDataFrame(rows, "scope int, id int, text string")).collect()
     assert sorted((r.id, r.depth, r.conversation) for r in out if r.scope == 0) == [(i, i, 0) for i in range(20)]
     assert sorted((r.id, r.depth, r.text) for r in out if r.scope == 1 and r.id) == [(1, 1, "answer")] * 2
+
+
+def test_deeper_quotes_and_parts_of_messages_link_too(spark):
+    rows = [
+        (1, 1, "First words."), (1, 2, " "), (1, 3, "Third words.\n> \n> > First words."),  # the message answered is blank
+        (1, 4, "Fourth.\n> Lost words.\n> > Third words.\n> > > First words."),  # or missing
+        (2, 1, "One.\n\nTwo is longer.\n\nThree."), (2, 2, "Three."), (2, 3, "> Two is longer.\n>\n> Three.\n\nYes."),
+        (3, 1, "Thanks.\n> Fine."), (3, 2, "Fine.\n> Thanks."), (3, 3, "Good.\n> Fine."),  # in a circle
+    ]
+    found = build_conversations(spark.createDataFrame(rows, "scope int, id int, text string")).collect()
+    assert {(r.scope, r.id): (r.conversation, r.depth, r.parent) for r in found} == {
+        (1, 1): (1, 0, None), (1, 2): (2, 0, None), (1, 3): (1, 1, 1), (1, 4): (1, 2, 3),
+        (2, 1): (1, 0, None), (2, 2): (2, 0, None), (2, 3): (1, 1, 1),
+        (3, 1): (1, 0, None), (3, 2): (1, 1, 1), (3, 3): (1, 2, 2),
+    }
