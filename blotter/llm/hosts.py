@@ -8,6 +8,8 @@ blocked only if even the lower bound of that estimate is too high.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from blotter.sources.tables import read_table
 
 #: Verdicts for sites and their subdomains, by host and beginning of the path.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+#: Public suffixes of several labels, under which sites register; all others are taken to have one label.
+SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp", "or.jp", "co.kr",
+            "co.in", "co.za", "com.br", "com.cn", "com.mx", "com.tr", "com.ar", "com.tw", "com.hk", "com.sg", "co.il")
 #: Share of noise marks in a page's visible text above which its outcome is bad.
 NOISE_SHARE = 0.05
 #: A host is blocked if its share of bad pages is above this, up to BOUND_ERRORS standard errors.
@@ -68,12 +73,16 @@ def _estimates(children: DataFrame, parent: str | None) -> DataFrame:
     return found.select(*([parent] if parent else []), "n", "bad", (1 / likeness - 1).alias("weight"))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """For every host in `outcomes` (host, n pages, bad among them): its `bad_share` and the bound below it, `bad_least`."""
+def host_reputation(outcomes: DataFrame, suffixes_known: tuple[str, ...] = SUFFIXES) -> DataFrame:
+    """For every host in `outcomes` (host, n pages, bad among them): its `bad_share` and the bound below it, `bad_least`.
+
+    A registered domain has one label more than the longest of `suffixes_known` that fits, or than the last label.
+    """
+    ending = "|".join([*map(re.escape, suffixes_known), "[^.]*"])
     name = F.regexp_replace(F.regexp_replace("host", r"^.*@", ""), r":[0-9]*$", "")
-    hosts = stored(outcomes.select("host", "n", "bad", F.regexp_extract(name, r"[^.]*\.?[^.]*$", 0).alias("domain"),
-                                   F.regexp_extract(name, r"[^.]*$", 0).alias("suffix")), "hosts")
-    domains = _estimates(hosts, "domain").withColumn("suffix", F.regexp_extract("domain", r"[^.]*$", 0))
+    hosts = stored(outcomes.select("host", "n", "bad", F.regexp_extract(name, rf"(?:[^.]*\.)?(?:{ending})$", 0).alias("domain"),
+                                   F.regexp_extract(name, rf"(?:^|\.)({ending})$", 1).alias("suffix")), "hosts")
+    domains = _estimates(hosts, "domain").withColumn("suffix", F.regexp_extract("domain", rf"(?:^|\.)({ending})$", 1))
     suffixes = _estimates(domains, "suffix")
     everything = _estimates(suffixes, None)
 
@@ -93,7 +102,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     return known.select("host", "bad_share", F.greatest(F.lit(0.0), least).alias("bad_least"))
 
 
-def judge_pages(pages: DataFrame, rules: dict[str, str] = SITE_RULES) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: dict[str, str] = SITE_RULES, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """Allow or block every row of `pages` (page_id, url, html): by the longest fitting rule, else by its host.
 
     Returns page_id, host, path, rule, verdict, and the host's `bad_share` and `bad_least`. A null
@@ -108,7 +117,7 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = SITE_RULES) -> DataFra
     for name, verdict in rules.items():
         verdicts = F.when(F.col("rule") == name, verdict).otherwise(verdicts)
     judged = F.when(F.col("rule").isNull() & (F.col("bad_least") > MOST_BAD), "block").otherwise(verdicts)
-    return read.drop("noisy").withColumn("rule", rule).join(host_reputation(outcomes), "host").select(
+    return read.drop("noisy").withColumn("rule", rule).join(host_reputation(outcomes, suffixes), "host").select(
         "page_id", "host", "path", "rule", judged.alias("verdict"), "bad_share", "bad_least")
 
 

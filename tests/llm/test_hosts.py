@@ -46,3 +46,13 @@ def test_hosts_lean_on_their_domain(spark):
     assert 0 < out["new.bad.test"].bad_share < out["h1.bad.test"].bad_share
     assert out["new.good.test"].verdict == "allow"
     assert out["h1.good.test"].bad_share == pytest.approx(0, abs=0.1)
+
+
+def test_sites_under_a_suffix_of_two_labels_are_apart(spark):
+    from blotter.llm.hosts import host_reputation
+
+    rows = [(f"h{i}.{site}.co.uk", 50, bad) for i in range(6) for site, bad in (("good", 0), ("bad", 50))]
+    rows += [("new.good.co.uk", 1, 0), ("new.bad.co.uk", 1, 0)]
+    found = {r.host: r.bad_share for r in host_reputation(spark.createDataFrame(rows, "host string, n long, bad long")).collect()}
+    # Hosts with the same pages differ only by the site they belong to.
+    assert len(found) == len(rows) and found["new.bad.co.uk"] > found["new.good.co.uk"]
