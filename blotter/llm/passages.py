@@ -23,7 +23,7 @@ from blotter.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 #: Of this many neighbouring seeds one is kept, the same one wherever the words recur.
-WINDOW = 4
+WINDOW = 8
 #: Most shared seeds in a row that are looked up together.
 RUN_SEEDS = 3
 #: Least words of a passage, and of a stretch that can be a part of one.
