@@ -27,6 +27,7 @@ REPORT_DATE = "RPT_DT"
 CODE, LABEL = "KY_CD", "OFNS_DESC"
 BOROUGH = "BORO_NM"
 PRECINCT = "ADDR_PCT_CD"
+PREMISES = "PREM_TYP_DESC"
 LATITUDE, LONGITUDE, POINT = "Latitude", "Longitude", "Lat_Lon"
 
 DATE_COLUMNS = [START_DATE, END_DATE, REPORT_DATE]

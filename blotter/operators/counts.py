@@ -7,11 +7,11 @@ rows a hot key such as a very common offence code holds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.columns import (
-    BOROUGH, CODE, END_DATE, LABEL, MAJOR_CODES, POINT, PRECINCT, REPORT_DATE, START_DATE, START_TIME, YEARS,
+    BOROUGH, CODE, END_DATE, LABEL, MAJOR_CODES, POINT, PRECINCT, PREMISES, REPORT_DATE, START_DATE, START_TIME, YEARS,
 )
 from blotter.functions.cells import blank, clean_text, good_date, parse_date, parse_int, parse_point, parse_time
 from blotter.operators.prepare import filter_valid_dates, filter_valid_instants
@@ -114,6 +114,25 @@ def weekly_heatmap(df: DataFrame) -> DataFrame:
         F.coalesce(F.try_element_at("known", F.col("slot")), F.lit(0)).cast("bigint").alias("count"))
 
 
+def premises_hours(df: DataFrame) -> DataFrame:
+    """(premises, hour, count) of complaints with valid instants, 24 rows for every kind of place, zeros included."""
+    hour = (parse_time(START_TIME) / 3600).cast("int")
+    counts = count_by(filter_valid_instants(df), {"premises": clean_text(PREMISES), "hour": hour})
+    # At most 24 entries for each kind of place.
+    known = counts.groupBy("premises").agg(F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("known"))
+    day = known.select("premises", "known", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return day.select("premises", "hour", F.coalesce(F.try_element_at("known", "hour"), F.lit(0)).cast("bigint").alias("count"))
+
+
+def shares_by_area(counts: DataFrame) -> DataFrame:
+    """Add to (year, borough, code, count) the borough's share of the offence and of all complaints of the year, and their ratio."""
+    def total(*by: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*by))
+
+    shares = counts.withColumns({"offence_share": F.col("count") / total("year", "code"), "overall_share": total("year", "borough") / total("year")})
+    return shares.withColumn("ratio", F.col("offence_share") / F.col("overall_share"))
+
+
 def counts_by_year_precinct(df: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
     """(year, precinct, code, count) over the rows that `counts_by_year_area` counts; unreadable precincts are one null group."""
     code = _code()

@@ -139,6 +139,36 @@ def precinct_period_report(spark: SparkSession, folder: str) -> DataFrame:
     return C.compare_periods(store_and_read(daily, output_path(spark, "daily_precinct_reports", folder)))
 
 
+def premises_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Complaints per kind of place and start hour, a whole day for every kind."""
+    return C.premises_hours(complaints(spark, folder))
+
+
+PREMISES_HOUR_PROFILE_SQL = f"""
+WITH i AS (SELECT {D.clean('PREM_TYP_DESC')} AS premises, {D.time('CMPLNT_FR_TM')} // 3600 AS hour FROM complaints
+           WHERE {D.good_date('CMPLNT_FR_DT')} + to_seconds({D.time('CMPLNT_FR_TM')}) <= {D.good_date('CMPLNT_TO_DT')} + to_seconds({D.time('CMPLNT_TO_TM')}))
+SELECT p.premises, h::INTEGER AS hour, count(i.hour) AS count FROM (SELECT DISTINCT premises FROM i) p CROSS JOIN range(24) t(h)
+LEFT JOIN i ON i.premises IS NOT DISTINCT FROM p.premises AND i.hour = h GROUP BY ALL
+"""
+
+
+def borough_offence_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each borough's share of an offence per year beside its share of all complaints; a ratio above 1 is over-represented.
+
+    The shares are windows over the counts, whose number the years, boroughs and codes bound.
+    """
+    return C.shares_by_area(C.counts_by_year_area(complaints(spark, folder)))
+
+
+BOROUGH_OFFENCE_SHARES_SQL = f"""
+WITH c AS (SELECT year({D.good_date('CMPLNT_FR_DT')}) AS year, {D.clean('BORO_NM')} AS borough, {D.integer('KY_CD')} AS code, count(*) AS count
+           FROM complaints WHERE {D.integer('KY_CD')} <> 0 GROUP BY ALL),
+s AS (SELECT *, count / sum(count) OVER (PARTITION BY year, code) AS offence_share,
+             sum(count) OVER (PARTITION BY year, borough) / sum(count) OVER (PARTITION BY year) AS overall_share FROM c)
+SELECT *, offence_share / overall_share AS ratio FROM s
+"""
+
+
 def count_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Read every count file back and compare its total with the complaints that it should count."""
     code = parse_int(CODE)

@@ -8,6 +8,7 @@ and read back. The clean and the quarantined rows are tables of their own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.columns import (
     CELL_COLUMNS, COMPLAINT_COLUMNS, COORDINATE_BOUNDS, EXPORT_DELIMITER, ID, PLACEHOLDERS,
@@ -81,16 +82,20 @@ def fill_placeholders(spark: SparkSession, folder: str) -> DataFrame:
     return V.fill_placeholders(complaints(spark, folder))
 
 
+def _split_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate every complaint once and store it in one of two tables, `rows=clean` and `rows=quarantined`."""
+    marked = V.with_invalid_columns(complaints(spark, folder)).withColumn("rows", F.when(F.col("n_invalid") == 0, "clean").otherwise("quarantined"))
+    return store_and_read(marked, output_path(spark, "split_complaints", folder), partition_by=["rows"])
+
+
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the complaints with an INVALID cell, and return their ids with the failing columns."""
-    bad = V.with_invalid_columns(complaints(spark, folder)).where("n_invalid > 0")
-    return store_and_read(bad, output_path(spark, "quarantined_complaints", folder)).select(ID, "invalid_columns", "n_invalid")
+    """Store clean complaints and those with an INVALID cell apart, and return the ids of these with the failing columns."""
+    return _split_rows(spark, folder).where("rows = 'quarantined'").select(ID, "invalid_columns", "n_invalid")
 
 
 def quarantine_clean_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Store and return the complaints without an INVALID cell, unchanged."""
-    good = V.with_invalid_columns(complaints(spark, folder)).where("n_invalid = 0").select(*COMPLAINT_COLUMNS)
-    return store_and_read(good, output_path(spark, "clean_complaints", folder))
+    """Store clean complaints and those with an INVALID cell apart, and return the clean ones, unchanged."""
+    return _split_rows(spark, folder).where("rows = 'clean'").select(*COMPLAINT_COLUMNS)
 
 
 def redelimit_complaints(spark: SparkSession, folder: str, sep: str = EXPORT_DELIMITER) -> DataFrame:

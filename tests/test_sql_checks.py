@@ -14,7 +14,7 @@ import pytest
 from compare import same_rows
 from conftest import TABLES, data_dir
 
-MODULES = ["counts", "audits", "profiles", "validation", "reshape", "series", "spatial"]
+MODULES = ["counts", "audits", "profiles", "validation", "reshape", "series", "spatial", "episodes"]
 
 
 def _cases():
