@@ -3,8 +3,10 @@
 Every document gives sparse seeds, hashes of five neighbouring words. A seed that several
 documents share is matched with one of them, and so is each run of two or three shared seeds: a
 common phrase may stand first elsewhere, but a longer run leads to a text that holds more of the
-passage. So the work grows with the seeds and not with the pairs of documents that share them. The matches of two documents are chained in the order of both
-texts, with costs for gaps, and the texts around each chain are aligned to find what repeats.
+passage. So the work grows with the seeds and not with the pairs of documents that share them. The
+matches of two documents are chained in the order of both texts, with costs for gaps, and the texts
+around each chain are aligned to find what repeats. Short lines and phrases recur too: a match
+that is alone counts only if some of the words further away agree.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from blotter.sources.tables import read_table
 SHINGLE_WORDS = 5
 #: Of this many neighbouring seeds one is kept, the same one wherever the words recur.
 WINDOW = 8
+#: Words between equal seeds that follow each other.
+SPARE_WORDS = 25
 #: Most shared seeds in a row that are looked up together.
 RUN_SEEDS = 3
 #: Least words of a passage, and of a stretch that can be a part of one.
@@ -35,6 +39,10 @@ STRETCH_PAIRS = 6
 SIMILARITY = 0.8
 #: A stretch ends where so many more words differ than agree.
 DROP = 6
+#: Places of the words around a seed that are compared, from its first word on, and how many of them agree at least.
+#: Wherever a seed lies in a passage of LEAST_WORDS words, four of these lie in it too; a short line holds one or two.
+NEIGHBOURS = (-28, -21, -14, -7, 11, 18, 25, 32)
+LEAST_NEIGHBOURS = 2
 #: Cost of a word between two matches, in matched words.
 GAP_COST = 0.1
 #: Pairs of texts whose words are compared in one step.
@@ -49,47 +57,117 @@ def document_key() -> Column:
 
 
 def seeds(docs: DataFrame) -> DataFrame:
-    """Rows (key, hash, word, start, end): sparse shingles of each text with their first word's number and byte range."""
+    """Rows (hash, key, word, start, end, near): sparse shingles of each text with their first word's number and byte range.
+
+    `near` has a byte of the hash of each word in NEIGHBOURS, 0 where the text ends before.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, done = batch.column(0).to_numpy(zero_copy_only=False), 0
             for part in byte_slices(batch.column(1)):
                 words = split_words(part)
-                hashes, owner = shingle_hashes(words.hashes(), SHINGLE_WORDS), words.owner()
+                each, owner = words.hashes(), words.owner()
+                hashes = shingle_hashes(each, SHINGLE_WORDS)
                 at = np.zeros(0, np.int64)
                 if len(hashes) >= WINDOW:
                     windows = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)
                     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
                     at = at[owner[at] == owner[at + SHINGLE_WORDS - 1]]
+                    # A text that says the same over and over gives the same seed each time: one in SPARE_WORDS words is enough.
+                    first = np.r_[True, (hashes[at[1:]] != hashes[at[:-1]]) | (owner[at[1:]] != owner[at[:-1]])][:len(at)]
+                    step = (at - at[np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))]) // SPARE_WORDS
+                    at = at[first | (np.diff(step, prepend=0) != 0)]
                 text = owner[at]
-                columns = [keys[done + text], hashes[at].view(np.int64), (at - words.edges[text]).astype(np.int32),
+                near = np.zeros((len(at), len(NEIGHBOURS)), np.uint8)
+                for i, step in enumerate(NEIGHBOURS):
+                    place = np.clip(at + step, 0, max(0, len(each) - 1))
+                    near[:, i] = np.where((place == at + step) & (owner[place] == text), (each[place] >> np.uint64(56)) | np.uint64(1), 0)
+                columns = [hashes[at].view(np.int64), keys[done + text], (at - words.edges[text]).astype(np.int32),
                            (words.starts[at] - words.texts[text]).astype(np.int32),
-                           (words.ends[at + SHINGLE_WORDS - 1] - words.texts[text]).astype(np.int32)]
+                           (words.ends[at + SHINGLE_WORDS - 1] - words.texts[text]).astype(np.int32), near.view(np.int64).ravel()]
                 done += len(part)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "hash", "word", "start", "end"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["hash", "key", "word", "start", "end", "near"])
+
+    return docs.select(document_key().alias("key"), "text").mapInArrow(run, "hash bigint, key bigint, word int, start int, end int, near bigint")
+
+
+def _with_first_holder():
+    """Read seeds (hash, key, word, start, end, near) in order, and return those that several documents hold, each beside the first holder.
 
-    return docs.select(document_key().alias("key"), "text").mapInArrow(run, "key bigint, hash bigint, word int, start int, end int")
+    Adds `other`, `there`, `from` and `to`, the first holder's key and places, `many`, whether more
+    than two places have the seed, and `alike`, whether neighbouring words agree. A task holds the seeds of one document at most.
+    """
 
+    def mark(rows: np.ndarray, begins: np.ndarray, shared: np.ndarray, many: np.ndarray) -> pa.RecordBatch:
+        number = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(rows)))
+        first = rows[begins[number]]
+        kept = shared[number]
+        return to_batch(rows[kept], first[kept], many[number[kept]])
 
-def shared_runs(found: DataFrame) -> DataFrame:
-    """Rows (key, run, word, start, end): each seed that several documents hold, and the runs of RUN_SEEDS that it begins.
+    def to_batch(rows: np.ndarray, first: np.ndarray, many: np.ndarray) -> pa.RecordBatch:
+        near, there = (np.ascontiguousarray(x[:, 5:]).view(np.uint8) for x in (rows, first))
+        alike = ((near == there) & (near > 0)).sum(axis=1) >= LEAST_NEIGHBOURS
+        return pa.RecordBatch.from_arrays(
+            [*map(pa.array, rows[:, :5].T), *map(pa.array, first[:, 1:5].T), pa.array(many), pa.array(alike)],
+            names=["hash", "key", "word", "start", "end", "other", "there", "from", "to", "many", "alike"])
 
-    A document's seeds that no other one holds are passed over, so a run also spans words that only this document has.
-    Runs with a seed that only two documents hold are left out: that seed already leads from one to the other.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((0, 6), np.int64)
+        known = None  # the first holder of a seed that is known to be common while its rows still come
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = np.stack([c.to_numpy() for c in batch.columns], axis=1).astype(np.int64)
+            if known is not None:
+                same = int(np.searchsorted(rows[:, 0], known[0], "right"))
+                if same:
+                    yield to_batch(rows[:same], np.repeat(known[None], same, 0), np.ones(same, bool))
+                rows = rows[same:]
+                if not len(rows):
+                    continue
+                known = None
+            rows = np.concatenate([held, rows])
+            rows = rows[np.r_[True, (np.diff(rows[:, :3], axis=0) != 0).any(axis=1)]]  # repeated rows of a table
+            begins = np.flatnonzero(np.r_[True, np.diff(rows[:, 0]) != 0])
+            ends = np.r_[begins[1:], len(rows)]
+            shared, many = rows[begins, 1] != rows[ends - 1, 1], ends - begins > 2
+            if shared[-1] and many[-1]:
+                known, held = rows[begins[-1]], rows[:0]
+            else:
+                held, shared[-1] = rows[begins[-1]:], False
+            yield mark(rows, begins, shared, many)
+        if len(held):
+            zero = np.zeros(1, np.int64)
+            yield mark(held, zero, held[:1, 1] != held[-1:, 1], np.array([len(held) > 2]))
+
+    return run
+
+
+_SEED = "hash bigint, key bigint, word bigint, start bigint, end bigint, other bigint, there bigint, `from` bigint, `to` bigint, many boolean, alike boolean"
+
+
+def with_first_holder(seeds: DataFrame) -> DataFrame:
+    """The seeds that several documents hold, each beside the document with the smallest key that holds it too."""
+    parts = int(seeds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = seeds.select("hash", "key", "word", "start", "end", "near").repartition(parts, "hash").sortWithinPartitions("hash", "key", "word")
+    return ordered.mapInArrow(_with_first_holder(), _SEED)
+
+
+def common_runs(shared: DataFrame) -> DataFrame:
+    """Two to RUN_SEEDS shared seeds in a row, hashed as one: rows like `seeds`.
+
+    Only seeds that more than two places have begin or continue a run; a seed of two documents already leads from
+    one to the other. Seeds that no other document holds are passed over, so a run also spans words that only this one has.
     """
-    common = found.groupBy("hash").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("times")).where(
-        "low <> high").select("hash", (F.col("times") > 2).alias("many"))
-    # Stored, so that both sides of the join come straight from a shuffle and Spark can split a very common seed.
-    kept = found.join(stored(common, "common"), "hash").dropDuplicates(["key", "word"])
     order = Window.partitionBy("key").orderBy("word")  # a window holds one document
-    runs, following, many = [F.struct(F.col("hash").alias("run"), "end")], [F.col("hash")], F.col("many")
+    runs, following, many = [], [F.col("hash")], F.col("many")
     for i in range(1, RUN_SEEDS):
         following.append(F.lead("hash", i).over(order))
         many = many & F.lead("many", i).over(order)
-        runs.append(F.struct(F.when(many, F.xxhash64(*following)).alias("run"), F.lead("end", i).over(order).alias("end")))
-    return kept.select("key", "word", "start", F.array(*runs).alias("runs")).select(
-        "key", "word", "start", F.explode("runs").alias("of")).select("key", "of.run", "word", "start", "of.end").where("run is not null")
+        runs.append(F.struct(F.when(many, F.xxhash64(*following)).alias("hash"), F.lead("end", i).over(order).alias("end")))
+    return shared.select("key", "word", "start", F.array(*runs).alias("runs")).select(
+        "key", "word", "start", F.explode("runs").alias("of")).select("of.hash", "key", "word", "start", "of.end", F.lit(0).alias("near")).where("hash is not null")
 
 
 def chain_matches(here: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
@@ -131,31 +209,34 @@ def chain_matches(here: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
 
 
 def near_chains(chains: list[list[int]]) -> list[list[int]]:
-    """Join chains (start, end, from, to) that follow each other within MARGIN in both texts, and drop those inside others."""
+    """Join chains (start, end, from, to, weight) that follow each other within MARGIN in both texts, and drop those inside others.
+
+    The weight of a chain is 0 for a single match whose neighbouring words differ. Without weight a chain is dropped.
+    """
     joined: list[list[int]] = []
-    for start, end, low, high in sorted(chains):
+    for start, end, low, high, weight in sorted(chains):
         for last in joined[:-9:-1]:
             if end <= last[1] and last[2] <= low and high <= last[3]:
                 break
             if 0 <= start - last[1] <= MARGIN and 0 <= low - last[3] <= MARGIN:
-                last[1], last[3] = end, high
+                last[1], last[3], last[4] = end, high, last[4] + weight + 1
                 break
         else:
-            joined.append([start, end, low, high])
-    return joined
+            joined.append([start, end, low, high, weight])
+    return [x[:4] for x in joined if x[4]]
 
 
 def find_chains(matches: DataFrame) -> DataFrame:
-    """Chains between each document and others: byte ranges (start, end) in `key` and (from, to) in `other`. A single match is one too."""
+    """Chains between each document and others: byte ranges (start, end) in `key` and (from, to) in `other`. A single match is one too if its neighbouring words agree."""
 
     def run(table: pa.Table) -> pa.Table:
         key = table.column("key")[0].as_py()
-        m = np.stack([table.column(c).to_numpy() for c in ("other", "word", "start", "end", "there", "from", "to")], axis=1)
+        m = np.stack([table.column(c).to_numpy() for c in ("other", "word", "start", "end", "there", "from", "to", "alike")], axis=1)
         m = m[np.lexsort((m[:, 4], m[:, 1], m[:, 0]))]
         rows = []
         for part in np.split(m, np.flatnonzero(np.diff(m[:, 0])) + 1):
             chains = chain_matches(part[:, 1], part[:, 4]) if len(part) > 1 else [np.zeros(1, np.int64)]
-            ranges = [[int(part[c[0], 2]), int(part[c, 3].max()), int(part[c[0], 5]), int(part[c, 6].max())] for c in chains]
+            ranges = [[int(part[c[0], 2]), int(part[c, 3].max()), int(part[c[0], 5]), int(part[c, 6].max()), int(len(c) > 1 or part[c[0], 7])] for c in chains]
             rows += [(key, len(rows) + i, int(part[0, 0]), *x) for i, x in enumerate(near_chains(ranges))]
         columns = np.array(rows, np.int64).reshape(-1, 7).T
         return pa.table(list(map(pa.array, columns)), names=["key", "chain", "other", "start", "end", "from", "to"])
@@ -286,12 +367,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     and `key` (see `document_key`). So without these passages one copy of each is left. Null and
     short texts hold none; repeated rows are one document; other columns are ignored.
     """
-    runs = stored(shared_runs(seeds(docs)), "runs")
-    one = F.min(F.struct("key", "word", "start", "end"))
-    shared = stored(runs.groupBy("run").agg(one.alias("first"), F.max("key").alias("last")).where("first.key <> last"), "shared")
-    matches = runs.join(shared, "run").where(F.col("key") != F.col("first.key")).select(
-        "key", "word", "start", "end", F.col("first.key").alias("other"), F.col("first.word").alias("there"),
-        F.col("first.start").alias("from"), F.col("first.end").alias("to")).distinct()
+    shared = stored(with_first_holder(seeds(docs)), "shared")
+    longer = with_first_holder(common_runs(shared)).withColumn("alike", F.lit(True))
+    matches = shared.union(longer).where("key <> other").drop("hash", "many")
     chains = stored(find_chains(matches), "chains")
     sides = F.array(
         F.struct(F.col("key").alias("of"), F.lit(True).alias("own"), F.greatest(F.col("start") - MARGIN, F.lit(0)).alias("low"), F.col("end").alias("high")),
