@@ -226,13 +226,26 @@ def near_chains(chains: list[list[int]]) -> list[list[int]]:
     return [x[:4] for x in joined if x[4]]
 
 
+def join_diagonals(m: np.ndarray) -> np.ndarray:
+    """Join matches (other, word, start, end, there, from, to, alike) that go on at the same distance in both texts, and sort them."""
+    shift = m[:, 4] - m[:, 1]
+    order = np.lexsort((m[:, 1], shift, m[:, 0]))
+    m, shift = m[order], shift[order]
+    first = np.flatnonzero(np.r_[True, (np.diff(m[:, 0]) != 0) | (np.diff(shift) != 0) | (np.diff(m[:, 1]) > SPARE_WORDS)])
+    several = m[np.r_[first[1:], len(m)] - 1, 1] > m[first, 1]
+    joined = m[first]
+    joined[:, 3], joined[:, 6], joined[:, 7] = (np.maximum.reduceat(m[:, c], first) for c in (3, 6, 7))
+    joined[several, 7] = 1
+    return joined[np.lexsort((joined[:, 4], joined[:, 1], joined[:, 0]))]
+
+
 def find_chains(matches: DataFrame) -> DataFrame:
     """Chains between each document and others: byte ranges (start, end) in `key` and (from, to) in `other`. A single match is one too if its neighbouring words agree."""
 
     def run(table: pa.Table) -> pa.Table:
         key = table.column("key")[0].as_py()
         m = np.stack([table.column(c).to_numpy() for c in ("other", "word", "start", "end", "there", "from", "to", "alike")], axis=1)
-        m = m[np.lexsort((m[:, 4], m[:, 1], m[:, 0]))]
+        m = join_diagonals(m)
         rows = []
         for part in np.split(m, np.flatnonzero(np.diff(m[:, 0])) + 1):
             chains = chain_matches(part[:, 1], part[:, 4]) if len(part) > 1 else [np.zeros(1, np.int64)]
@@ -300,6 +313,22 @@ def may_repeat(texts: list[bytes], others: list[bytes]) -> np.ndarray:
     return np.flatnonzero(shared >= STRETCH_PAIRS)
 
 
+def rising_row(places: list[int]) -> list[int]:
+    """The numbers of the longest row of places that rise."""
+    ends: list[int] = []
+    tails: list[int] = []
+    before = []
+    for k, place in enumerate(places):
+        at = bisect_left(ends, place)
+        before.append(tails[at - 1] if at else -1)
+        ends[at:at + 1], tails[at:at + 1] = [place], [k]
+    row, k = [], tails[-1] if tails else -1
+    while k >= 0:
+        row.append(k)
+        k = before[k]
+    return row[::-1]
+
+
 def align(text: bytes, other: bytes) -> list[tuple[int, int, int]]:
     """What of `text` recurs in `other` in the same order: (first byte, last byte, words) of each stretch.
 
@@ -312,26 +341,20 @@ def align(text: bytes, other: bytes) -> list[tuple[int, int, int]]:
     left, right = shingle_hashes(hashes[:edge], SHINGLE_WORDS), shingle_hashes(hashes[edge:], SHINGLE_WORDS)
     _, here, there = np.intersect1d(numbered(left), numbered(right), assume_unique=True, return_indices=True)
     order = np.argsort(here)
-    here, there = here[order], there[order].tolist()
-    ends: list[int] = []
-    tails: list[int] = []
-    before = []
-    for k, place in enumerate(there):
-        at = bisect_left(ends, place)
-        before.append(tails[at - 1] if at else -1)
-        ends[at:at + 1], tails[at:at + 1] = [place], [k]
-    row, k = [], tails[-1] if tails else -1
-    while k >= 0:
-        row.append((int(here[k]), there[k]))
-        k = before[k]
+    here, there = here[order], there[order]
+    if (np.diff(there) < 0).any():
+        row = rising_row(there.tolist())
+        here, there = here[row], there[row]
+    # Matches that go on at the same distance in both texts are one part.
+    new = np.r_[True, (np.diff(there - here) != 0) | (np.diff(here) > SHINGLE_WORDS)][:len(here)]
+    edges = [*np.flatnonzero(new).tolist(), len(here)]
     found: list[list[int]] = []  # first word, end, words that recur, and the first word and end in the other text
-    for first, place in reversed(row):
-        last = found[-1] if found else None
-        if last and first <= last[1] and place - first == last[4] - last[1]:
-            last[2] += first + SHINGLE_WORDS - last[1]
-            last[1], last[4] = first + SHINGLE_WORDS, place + SHINGLE_WORDS
-        elif not last or first >= last[1]:
-            found.append([first, first + SHINGLE_WORDS, SHINGLE_WORDS, place, place + SHINGLE_WORDS])
+    for low, high in zip(edges, edges[1:]):
+        if found:
+            low += int(np.searchsorted(here[low:high], found[-1][1]))
+        if low < high:
+            first, end, place = int(here[low]), int(here[high - 1]) + SHINGLE_WORDS, int(there[low])
+            found.append([first, end, end - first, place, place + end - first])
     joined: list[list[int]] = []
     for part in found:
         while joined:
