@@ -49,6 +49,8 @@ GAP_COST = 0.1
 ALIGNED_TOGETHER = 500
 #: Bytes around a chain that are aligned too, since the first seed may lie inside the passage.
 MARGIN = 600
+#: Bytes of a chain and its surroundings that count as short.
+SHORT = 4 * MARGIN
 
 
 def document_key() -> Column:
@@ -336,6 +338,8 @@ def align(text: bytes, other: bytes) -> list[tuple[int, int, int]]:
     and the longest rising row of matches is the alignment. Stretches join as long as SIMILARITY of their words recur, those between them included.
     At both ends they go on for as long as the words are equal, also where these repeat in one text, and then past edits.
     """
+    if text == other:
+        return [(len(text) - len(text.lstrip()), len(text.rstrip()), len(text.split()))] if text.strip() else []
     words = split_words([text, other])
     hashes, edge = words.hashes(), int(words.edges[1])
     left, right = shingle_hashes(hashes[:edge], SHINGLE_WORDS), shingle_hashes(hashes[edge:], SHINGLE_WORDS)
@@ -412,8 +416,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             rows = []
             for begin in range(0, len(batch), ALIGNED_TOGETHER):
                 lows, texts, others = (batch.column(c).slice(begin, ALIGNED_TOGETHER).to_pylist() for c in ("low", "data", "other"))
-                for i in may_repeat(texts, others).tolist():
-                    rows += [(begin + i, lows[i] + a, lows[i] + b, n) for a, b, n in align(texts[i], others[i]) if n >= STRETCH_WORDS]
+                # Only the surroundings of short chains are worth a look before; so this look stays small, however long the texts are.
+                short = [i for i, (a, b) in enumerate(zip(texts, others)) if len(a) <= SHORT and len(b) <= SHORT and a != b]
+                asked = may_repeat([texts[i] for i in short], [others[i] for i in short])
+                left_out = set(short) - {short[i] for i in asked.tolist()}
+                for i in range(len(texts)):
+                    if i not in left_out:
+                        rows += [(begin + i, lows[i] + a, lows[i] + b, n) for a, b, n in align(texts[i], others[i]) if n >= STRETCH_WORDS]
             at, start, end, words = np.array(rows, np.int64).reshape(-1, 4).T
             took = batch.select(["key", "doc_id", "other_id"]).take(pa.array(at))
             yield pa.RecordBatch.from_arrays([*took.columns, pa.array(start), pa.array(end), pa.array(words)],
