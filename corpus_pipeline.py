@@ -42,10 +42,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave one copy of every passage that documents share, word for word or nearly so."""
+    """Leave one copy of every passage that documents share, word for word or nearly so; documents left without text go."""
     names = docs.columns
     clean = without_passages(docs, repeated_passages(docs))
-    return with_text(clean.withColumn("_clean", F.col("text")), "_clean").select(*names)
+    return with_text(clean.withColumn("_clean", F.col("text")), "_clean").select(*names).where("text <> ''")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
