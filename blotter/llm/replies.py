@@ -29,21 +29,31 @@ def own_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(text, QUOTE, ""), r"^\s+|\s+$", ""))
 
 
+def line_depths(text: Column) -> Column:
+    """The levels of quoting that the quoted lines of a message have, each once."""
+    marks = F.regexp_extract_all(text, F.lit(r"(?m)^((?:[ \t]*+>)++)"), F.lit(1))
+    return F.array_distinct(F.transform(marks, lambda m: F.length(F.translate(m, " \t", ""))))
+
+
 def quote_depth(text: Column) -> Column:
     """The deepest level of quoting in a message."""
-    marks = F.regexp_extract_all(text, F.lit(r"(?m)^((?:[ \t]*+>)++)"), F.lit(1))
-    return F.coalesce(F.array_max(F.transform(marks, lambda m: F.length(F.translate(m, " \t", "")))), F.lit(0))
+    return F.coalesce(F.array_max(line_depths(text)), F.lit(0))
 
 
 def quoted_passages(text: Column) -> Column:
-    """All quotes in a message as an array of (level, said): what stands at least so deep, without the marks up to that level."""
+    """All quotes in a message as an array of (level, said): what stands at least so deep, without the marks up to that level.
+
+    Between the level of one line and that of the next deeper one, all levels quote the same lines. Of
+    these only the first and the last are taken, so a line with thousands of marks costs no more than any other.
+    """
     def at(level: Column) -> Column:
         marks = F.concat(F.lit(r"(?m)(?:^(?:[ \t]*+>){"), level.cast("string"), F.lit(r"}+[^\n]*(?:\n|\z))++"))
         cut = F.concat(F.lit(r"(?m)^(?:[ \t]*+>){"), level.cast("string"), F.lit("}+ ?"))
         return F.transform(F.regexp_extract_all(text, marks, F.lit(0)), lambda q: F.struct(
             level.alias("level"), F.regexp_replace(q, cut, F.lit("")).alias("said")))
 
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(quote_depth(text), F.lit(1))), at))
+    depths = line_depths(text)
+    return F.flatten(F.transform(F.array_distinct(F.concat(F.array(F.lit(1)), depths, F.transform(depths, lambda d: d + 1))), at))
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Conversations rebuilt from quotes. All messages are made up for the test."""
 
-from blotter.llm.replies import build_conversations
+import time
+
+from blotter.llm.replies import build_conversations, link_quotes
 
 MESSAGES = [
     (1, 1, "Shall we meet?\n\nBring the  map."),
@@ -54,3 +56,14 @@ def test_deeper_quotes_and_parts_of_messages_link_too(spark):
         (2, 1): (1, 0, None), (2, 2): (2, 0, None), (2, 3): (1, 1, 1),
         (3, 1): (1, 0, None), (3, 2): (1, 1, 1), (3, 3): (1, 2, 2),
     }
+
+
+def test_a_line_of_many_marks_is_read_like_any_other(spark):
+    deep = ">" * 30_000
+    rows = [(1, 1, "First words."), (1, 2, f"Second.\n{deep} First words."), (1, 3, f"Third.\n>Second.\n>{deep} First words."), (1, 4, deep)]
+    docs = spark.createDataFrame(rows, "scope int, id int, text string")
+    link_quotes(docs).collect()
+    start = time.monotonic()
+    found = {r.id: r.parent for r in link_quotes(docs).collect()}
+    assert time.monotonic() - start < 5
+    assert found == {2: 1, 3: 2}
