@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,6 @@ RUN_SEEDS = 3
 #: Least words of a passage, and of a stretch that can be a part of one.
 LEAST_WORDS = 50
 STRETCH_WORDS = 12
-#: Pairs of neighbouring words that such a stretch shares at least: two words in twelve may differ, and break two pairs each.
-STRETCH_PAIRS = 6
 #: Share of a passage's words that must recur in the same order.
 SIMILARITY = 0.8
 #: A stretch ends where so many more words differ than agree.
@@ -45,12 +44,10 @@ NEIGHBOURS = (-28, -21, -14, -7, 11, 18, 25, 32)
 LEAST_NEIGHBOURS = 2
 #: Cost of a word between two matches, in matched words.
 GAP_COST = 0.1
-#: Pairs of texts whose words are compared in one step.
-ALIGNED_TOGETHER = 500
+#: Bytes of text that are aligned in one step; a longer pair is aligned alone.
+ALIGNED_BYTES = 500_000
 #: Bytes around a chain that are aligned too, since the first seed may lie inside the passage.
 MARGIN = 600
-#: Bytes of a chain and its surroundings that count as short.
-SHORT = 4 * MARGIN
 
 
 def document_key() -> Column:
@@ -229,34 +226,63 @@ def near_chains(chains: list[list[int]]) -> list[list[int]]:
 
 
 def join_diagonals(m: np.ndarray) -> np.ndarray:
-    """Join matches (other, word, start, end, there, from, to, alike) that go on at the same distance in both texts, and sort them."""
-    shift = m[:, 4] - m[:, 1]
-    order = np.lexsort((m[:, 1], shift, m[:, 0]))
+    """Join matches (key, other, word, start, end, there, from, to, alike) that go on at the same distance in both texts, and sort them."""
+    shift = m[:, 5] - m[:, 2]
+    order = np.lexsort((m[:, 2], shift, m[:, 1], m[:, 0]))
     m, shift = m[order], shift[order]
-    first = np.flatnonzero(np.r_[True, (np.diff(m[:, 0]) != 0) | (np.diff(shift) != 0) | (np.diff(m[:, 1]) > SPARE_WORDS)])
-    several = m[np.r_[first[1:], len(m)] - 1, 1] > m[first, 1]
+    first = np.flatnonzero(np.r_[True, (np.diff(m[:, :2], axis=0) != 0).any(axis=1) | (np.diff(shift) != 0) | (np.diff(m[:, 2]) > SPARE_WORDS)])
+    several = m[np.r_[first[1:], len(m)] - 1, 2] > m[first, 2]
     joined = m[first]
-    joined[:, 3], joined[:, 6], joined[:, 7] = (np.maximum.reduceat(m[:, c], first) for c in (3, 6, 7))
-    joined[several, 7] = 1
-    return joined[np.lexsort((joined[:, 4], joined[:, 1], joined[:, 0]))]
+    joined[:, 4], joined[:, 7], joined[:, 8] = (np.maximum.reduceat(m[:, c], first) for c in (4, 7, 8))
+    joined[several, 8] = 1
+    return joined[np.lexsort((joined[:, 5], joined[:, 2], joined[:, 1], joined[:, 0]))]
+
+
+def chains_of(m: np.ndarray) -> np.ndarray:
+    """Chains (key, other, start, end, from, to) of all matches, as in `join_diagonals`, of some documents."""
+    m = join_diagonals(m)
+    edges = np.flatnonzero(np.r_[True, (np.diff(m[:, :2], axis=0) != 0).any(axis=1), True])
+    alone = np.diff(edges) == 1
+    singles = m[edges[:-1][alone]]
+    rows = []
+    for low, high in zip(edges[:-1][~alone].tolist(), edges[1:][~alone].tolist()):
+        part = m[low:high]
+        ranges = [[int(part[c[0], 3]), int(part[c, 4].max()), int(part[c[0], 6]), int(part[c, 7].max()), int(len(c) > 1 or part[c[0], 8])]
+                  for c in chain_matches(part[:, 2], part[:, 5])]
+        rows += [(int(part[0, 0]), int(part[0, 1]), *x) for x in near_chains(ranges)]
+    return np.concatenate([singles[singles[:, 8] > 0][:, [0, 1, 3, 4, 6, 7]], np.array(rows, np.int64).reshape(-1, 6)])
 
 
 def find_chains(matches: DataFrame) -> DataFrame:
-    """Chains between each document and others: byte ranges (start, end) in `key` and (from, to) in `other`. A single match is one too if its neighbouring words agree."""
-
-    def run(table: pa.Table) -> pa.Table:
-        key = table.column("key")[0].as_py()
-        m = np.stack([table.column(c).to_numpy() for c in ("other", "word", "start", "end", "there", "from", "to", "alike")], axis=1)
-        m = join_diagonals(m)
-        rows = []
-        for part in np.split(m, np.flatnonzero(np.diff(m[:, 0])) + 1):
-            chains = chain_matches(part[:, 1], part[:, 4]) if len(part) > 1 else [np.zeros(1, np.int64)]
-            ranges = [[int(part[c[0], 2]), int(part[c, 3].max()), int(part[c[0], 5]), int(part[c, 6].max()), int(len(c) > 1 or part[c[0], 7])] for c in chains]
-            rows += [(key, len(rows) + i, int(part[0, 0]), *x) for i, x in enumerate(near_chains(ranges))]
-        columns = np.array(rows, np.int64).reshape(-1, 7).T
-        return pa.table(list(map(pa.array, columns)), names=["key", "chain", "other", "start", "end", "from", "to"])
-
-    return matches.groupBy("key").applyInArrow(
+    """Chains between each document and others: byte ranges (start, end) in `key` and (from, to) in `other`. A single match is one too if its neighbouring words agree.
+
+    `chain` numbers the chains of a document. A task reads its documents in order and holds the matches of one, or of one batch of rows.
+    """
+    names = ["key", "other", "word", "start", "end", "there", "from", "to", "alike"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        done = 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                if not len(batch):
+                    continue
+                rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], axis=1).astype(np.int64)
+                last = int(np.searchsorted(rows[:, 0], rows[-1, 0]))
+                if not last and held and held[-1][-1, 0] == rows[0, 0]:
+                    held.append(rows)
+                    continue
+                ready, held = [*held, rows[:last]], [rows[last:]]
+            else:
+                ready = held
+            if sum(map(len, ready)):
+                found = chains_of(np.concatenate(ready))
+                columns = [found[:, 0], np.arange(done, done + len(found)), *found[:, 1:].T]
+                done += len(found)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "chain", "other", "start", "end", "from", "to"])
+
+    parts = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return matches.select(*names).repartition(parts, "key").sortWithinPartitions("key").mapInArrow(
         run, "key bigint, chain bigint, other bigint, start bigint, end bigint, `from` bigint, `to` bigint")
 
 
@@ -302,19 +328,6 @@ def numbered(hashes: np.ndarray) -> np.ndarray:
     return hashes + earlier * np.uint64(0x9E3779B97F4A7C15)
 
 
-def may_repeat(texts: list[bytes], others: list[bytes]) -> np.ndarray:
-    """The numbers of those pairs of texts that share enough pairs of words for a stretch of STRETCH_WORDS."""
-    words = split_words([*texts, *others])
-    pairs, owner = shingle_hashes(words.hashes(), 2), words.owner()
-    inside = owner[:-1] == owner[1:]
-    pairs, owner = pairs[inside[:len(pairs)]], owner[:-1][inside]
-    of = owner % max(1, len(texts))
-    pairs = mix(pairs + of.astype(np.uint64))
-    own = owner < len(texts)
-    shared = np.bincount(of[own][np.isin(pairs[own], pairs[~own])], minlength=len(texts))
-    return np.flatnonzero(shared >= STRETCH_PAIRS)
-
-
 def rising_row(places: list[int]) -> list[int]:
     """The numbers of the longest row of places that rise."""
     ends: list[int] = []
@@ -331,48 +344,70 @@ def rising_row(places: list[int]) -> list[int]:
     return row[::-1]
 
 
-def align(text: bytes, other: bytes) -> list[tuple[int, int, int]]:
-    """What of `text` recurs in `other` in the same order: (first byte, last byte, words) of each stretch.
+def align(texts: list[bytes], others: list[bytes]) -> list[list[tuple[int, int, int]]]:
+    """What of each text recurs in its other text in the same order: (first byte, last byte, words) of each stretch.
 
     The first, second and later occurrences of a shingle are matched with those in the other text,
     and the longest rising row of matches is the alignment. Stretches join as long as SIMILARITY of their words recur, those between them included.
     At both ends they go on for as long as the words are equal, also where these repeat in one text, and then past edits.
     """
-    if text == other:
-        return [(len(text) - len(text.lstrip()), len(text.rstrip()), len(text.split()))] if text.strip() else []
-    words = split_words([text, other])
-    hashes, edge = words.hashes(), int(words.edges[1])
-    left, right = shingle_hashes(hashes[:edge], SHINGLE_WORDS), shingle_hashes(hashes[edge:], SHINGLE_WORDS)
-    _, here, there = np.intersect1d(numbered(left), numbered(right), assume_unique=True, return_indices=True)
+    count = len(texts)
+    words = split_words([*texts, *others])
+    hashes, owner = words.hashes(), words.owner()
+    shingles = shingle_hashes(hashes, SHINGLE_WORDS)
+    at = np.flatnonzero(owner[:len(shingles)] == owner[len(owner) - len(shingles):])
+    keys = mix(shingles[at] + (owner[at] % max(1, count)).astype(np.uint64))  # only the two texts of a pair share keys
+    own = int(np.searchsorted(at, words.edges[count]))
+    _, here, there = np.intersect1d(numbered(keys[:own]), numbered(keys[own:]), assume_unique=True, return_indices=True)
     order = np.argsort(here)
-    here, there = here[order], there[order]
-    if (np.diff(there) < 0).any():
-        row = rising_row(there.tolist())
-        here, there = here[row], there[row]
+    here, there = at[here[order]], at[own + there[order]]
+    pair = owner[here]
+    falls = np.unique(pair[1:][(np.diff(there) < 0) & (np.diff(pair) == 0)])
+    if len(falls):
+        kept = np.ones(len(here), bool)
+        for low, high in zip(np.searchsorted(pair, falls), np.searchsorted(pair, falls, "right")):
+            kept[low:high] = False
+            kept[low + np.array(rising_row(there[low:high].tolist()))] = True
+        here, there, pair = here[kept], there[kept], pair[kept]
     # Matches that go on at the same distance in both texts are one part.
-    new = np.r_[True, (np.diff(there - here) != 0) | (np.diff(here) > SHINGLE_WORDS)][:len(here)]
-    edges = [*np.flatnonzero(new).tolist(), len(here)]
+    new = np.r_[True, (np.diff(pair) != 0) | (np.diff(there - here) != 0) | (np.diff(here) > SHINGLE_WORDS)][:len(here)]
+    firsts = np.flatnonzero(new)
+    parts = list(zip(firsts.tolist(), [*firsts[1:].tolist(), len(here)]))
+    of = np.searchsorted(pair[firsts], np.arange(count + 1)).tolist()
+    edges = words.edges.tolist()
+    result = []
+    for i in range(count):
+        mine, theirs = edges[i], edges[count + i]
+        joined = _join_parts(hashes[mine:edges[i + 1]], hashes[theirs:edges[count + i + 1]],
+                             [(here[a:b] - mine, int(there[a]) - int(here[a]) + mine - theirs) for a, b in parts[of[i]:of[i + 1]]])
+        begin = int(words.texts[i])
+        result.append([(int(words.starts[mine + a]) - begin, int(words.ends[mine + b - 1]) - begin, b - a) for a, b in joined])
+    return result
+
+
+def _join_parts(hashes: np.ndarray, theirs: np.ndarray, parts: list[tuple[np.ndarray, int]]) -> list[tuple[int, int]]:
+    """Stretches (first word, end) from the parts of an alignment: the words where shingles match, and how much later these stand in the other text."""
     found: list[list[int]] = []  # first word, end, words that recur, and the first word and end in the other text
-    for low, high in zip(edges, edges[1:]):
-        if found:
-            low += int(np.searchsorted(here[low:high], found[-1][1]))
-        if low < high:
-            first, end, place = int(here[low]), int(here[high - 1]) + SHINGLE_WORDS, int(there[low])
-            found.append([first, end, end - first, place, place + end - first])
+    for here, shift in parts:
+        if found and here[0] < found[-1][1]:
+            here = here[np.searchsorted(here, found[-1][1]):]
+        if len(here):
+            first, end = int(here[0]), int(here[-1]) + SHINGLE_WORDS
+            found.append([first, end, end - first, first + shift, end + shift])
     joined: list[list[int]] = []
     for part in found:
         while joined:
             last = joined[-1]
-            between = hashes[last[1]:part[0]], hashes[edge + last[4]:edge + part[3]]
-            same = min(int(np.isin(*between).sum()), len(between[1]))
+            between = theirs[last[4]:part[3]].tolist()
+            known = set(between)
+            same = min(sum(word in known for word in hashes[last[1]:part[0]].tolist()), len(between))
             if last[2] + same + part[2] < SIMILARITY * (part[1] - last[0]):
                 break
             part = [last[0], part[1], last[2] + same + part[2], last[3], part[4]]
             joined.pop()
         joined.append(part)
-    theirs, done = hashes[edge:], (0, 0)
-    hashes = hashes[:edge]
-    for part, following in zip(joined, [*joined[1:], [edge, 0, 0, len(theirs), 0]]):
+    done = 0, 0
+    for part, following in zip(joined, [*joined[1:], [len(hashes), 0, 0, len(theirs), 0]]):
         more = equal_words(hashes[done[0]:part[0]][::-1], theirs[done[1]:part[3]][::-1])
         part[0], part[2], part[3] = part[0] - more, part[2] + more, part[3] - more
         more = equal_words(hashes[part[1]:following[0]], theirs[part[4]:following[3]])
@@ -383,7 +418,24 @@ def align(text: bytes, other: bytes) -> list[tuple[int, int, int]]:
         mine, other_words, same = similar_words(
             hashes[part[1]:following[0]], theirs[part[4]:following[3]], part[2] - SIMILARITY * (part[1] - part[0]))
         done = part[1], part[4] = part[1] + mine, part[4] + other_words
-    return [(int(words.starts[x[0]]), int(words.ends[x[1] - 1]), x[1] - x[0]) for x in joined]
+    return [(x[0], x[1]) for x in joined]
+
+
+def align_slices(texts: list[bytes], others: list[bytes]) -> Iterator[list[tuple[int, int, int]]]:
+    """`align` for any number of pairs, about ALIGNED_BYTES at a time. Equal texts recur as they are."""
+    waiting: list[int] = []
+    size, done = 0, 0
+    for i in range(len(texts) + 1):
+        if i < len(texts) and texts[i] != others[i]:
+            waiting.append(i)
+            size += len(texts[i]) + len(others[i])
+        if i == len(texts) or size >= ALIGNED_BYTES:
+            found = dict(zip(waiting, align([texts[j] for j in waiting], [others[j] for j in waiting]))) if waiting else {}
+            for j in range(done, min(i + 1, len(texts))):
+                text = texts[j]
+                whole = [(len(text) - len(text.lstrip()), len(text.rstrip()), len(text.split()))] if text.strip() else []
+                yield found[j] if j in found else whole
+            waiting, size, done = [], 0, i + 1
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -413,16 +465,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for begin in range(0, len(batch), ALIGNED_TOGETHER):
-                lows, texts, others = (batch.column(c).slice(begin, ALIGNED_TOGETHER).to_pylist() for c in ("low", "data", "other"))
-                # Only the surroundings of short chains are worth a look before; so this look stays small, however long the texts are.
-                short = [i for i, (a, b) in enumerate(zip(texts, others)) if len(a) <= SHORT and len(b) <= SHORT and a != b]
-                asked = may_repeat([texts[i] for i in short], [others[i] for i in short])
-                left_out = set(short) - {short[i] for i in asked.tolist()}
-                for i in range(len(texts)):
-                    if i not in left_out:
-                        rows += [(begin + i, lows[i] + a, lows[i] + b, n) for a, b, n in align(texts[i], others[i]) if n >= STRETCH_WORDS]
+            lows, texts, others = (batch.column(c).to_pylist() for c in ("low", "data", "other"))
+            rows = [(i, lows[i] + a, lows[i] + b, n) for i, found in enumerate(align_slices(texts, others)) for a, b, n in found if n >= STRETCH_WORDS]
             at, start, end, words = np.array(rows, np.int64).reshape(-1, 4).T
             took = batch.select(["key", "doc_id", "other_id"]).take(pa.array(at))
             yield pa.RecordBatch.from_arrays([*took.columns, pa.array(start), pa.array(end), pa.array(words)],

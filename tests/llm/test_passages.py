@@ -7,6 +7,12 @@ import numpy as np
 from blotter.llm.passages import align, chain_matches, repeated_passages, without_passages
 
 
+def align_one(text, other):
+    together = align([b"some words before", text, b""], [b"other", other, b"x"])
+    assert together[0] == together[2] == []
+    return together[1]
+
+
 def prose(rng, n):
     """Words made up for the test."""
     return [f"{rng.choice('bdfgklmn')}{rng.choice('aeioué')}{rng.randint(0, 4000)}" for _ in range(n)]
@@ -85,8 +91,8 @@ def test_chains_equal_brute_force():
 def test_alignment_joins_stretches_around_edits():
     words = [f"w{i}" for i in range(100)]
     other = words[:50] + ["new", "words"] + words[51:]
-    assert align(" ".join(words).encode(), " ".join(other).encode()) == [(0, len(" ".join(words)), 100)]
-    assert align(b"a b c", b"a b c d e f") == []
+    assert align_one(" ".join(words).encode(), " ".join(other).encode()) == [(0, len(" ".join(words)), 100)]
+    assert align_one(b"a b c", b"a b c d e f") == []
 
 
 def test_passages_of_repeated_lines():
@@ -94,8 +100,8 @@ def test_passages_of_repeated_lines():
     lines = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(3)]
     text, own = "\n".join(lines * 4), " ".join(f"own{i}" for i in range(30))
     data = f"{own} {text}".encode()
-    assert align(data, text.encode()) == [(len(own) + 1, len(data), 144)]
-    assert align(text.encode(), ("z " * 9 + text).encode()) == [(0, len(text), 144)]
+    assert align_one(data, text.encode()) == [(len(own) + 1, len(data), 144)]
+    assert align_one(text.encode(), ("z " * 9 + text).encode()) == [(0, len(text), 144)]
 
 
 def test_common_phrases_do_not_hide_a_longer_passage(spark):
