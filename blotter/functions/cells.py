@@ -22,12 +22,12 @@ from blotter.columns import YEARS
 # return, form feed and vertical tab.
 WHITESPACE = " \t\n\r\f\u000b"
 
-DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-TIME_SHAPE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-CLOCK_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-INT_SHAPE = r"^[+-]?[0-9]+$"
-NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-POINT_SHAPE = r"^\(\s*([^,()]+?)\s*,\s*([^,()]+?)\s*\)$"
+DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+TIME_SHAPE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+CLOCK_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+INT_SHAPE = r"^[+-]?[0-9]+\z"
+NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+POINT_SHAPE = r"^\(\s*([^,()]+?)\s*,\s*([^,()]+?)\s*\)\z"
 
 
 def _col(c: str | Column) -> Column:

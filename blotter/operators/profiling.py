@@ -16,7 +16,7 @@ from blotter.columns import (
     PROFILED_COLUMNS,
 )
 from blotter.functions.cells import (
-    CLOCK_SHAPE, DATE_SHAPE, INT_SHAPE, NUMBER_SHAPE, blank, clean_text, parse_number, parse_point, trimmed, with_cell_tags,
+    CLOCK_SHAPE, DATE_SHAPE, INT_SHAPE, NUMBER_SHAPE, blank, clean_text, parse_number, parse_point, parse_time, trimmed, with_cell_tags,
 )
 
 
@@ -313,3 +313,17 @@ def infer_types(df: DataFrame, cols: list[str] = COMPLAINT_COLUMNS) -> DataFrame
     return with_all_columns(found, cols).select(
         "column_name", F.when(F.col("n") > 0, kinds).alias("inferred_type"), F.col("n").alias("n_filled"),
         *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts], "max_length")
+
+
+def with_inferred_types(df: DataFrame, cols: list[str] = COMPLAINT_COLUMNS, share: float = 1.0) -> DataFrame:
+    """The raw text columns `cols` with types inferred from their values, blank cells as null.
+
+    A column takes the first type of `infer_types` that at least `share` of its filled cells fit; the
+    others become null. Integers become bigint, numbers double, dates date and times seconds of the day.
+    Text, and columns without a filled cell, stay as they are.
+    """
+    readers = {"integer": lambda c: clean_text(c).try_cast("bigint"), "number": parse_number,
+               "date": lambda c: F.when(clean_text(c).rlike(DATE_SHAPE), F.try_to_date(clean_text(c), "MM/dd/yyyy")), "time": parse_time}
+    kinds = {r.column_name: next((k for k in readers if r.n_filled and r[f"n_{k}"] >= share * r.n_filled), None)
+             for r in infer_types(df, cols).collect()}  # one row per column
+    return df.select(*[readers[kinds[c]](F.col(c).cast("string")).alias(c) if kinds.get(c) else c for c in df.columns])

@@ -120,7 +120,7 @@ def pearson(df: DataFrame, x: str, y: str, by: list[str] | tuple = ()) -> DataFr
 
 
 def least_squares(series: DataFrame, observations: DataFrame, terms: list[str], key: str = "code") -> DataFrame:
-    """Fit the `count` of each key per date by `terms` and an intercept: rows (key, term, coefficient, std_error, n).
+    """Fit the `count` of each key per date by `terms` and an intercept: rows (key, term, coefficient, std_error, mean_count, n).
 
     `observations` has a `date` and a number for each term; a key without a count on a date counts
     as 0 there. All keys share the terms' sums of products, so Spark only adds up each key's own
@@ -148,7 +148,45 @@ def least_squares(series: DataFrame, observations: DataFrame, terms: list[str],
                     inverse = np.linalg.inv(scaled) * scale * scale[:, None]
                     fit = inverse @ xy
                     error = np.sqrt(np.diag(inverse) * max(0.0, yy - fit @ xy) / (n - size))
-                yield pd.DataFrame({key: code, "term": names, "coefficient": fit, "std_error": error, "n": n})
+                yield pd.DataFrame({key: code, "term": names, "coefficient": fit, "std_error": error,
+                                    "mean_count": xy[0] / n if n else None, "n": n})
 
     kind = series.schema[key].dataType.simpleString()
-    return sums.crossJoin(F.broadcast(shared)).mapInPandas(run, f"{key} {kind}, term string, coefficient double, std_error double, n bigint")
+    return sums.crossJoin(F.broadcast(shared)).mapInPandas(run, f"{key} {kind}, term string, coefficient double, std_error double, mean_count double, n bigint")
+
+
+def forecast_days(counts: DataFrame, key: str, days: int = 28) -> DataFrame:
+    """Forecast the last `days` days in `counts` (key, date, count) from those before: rows (key, date, reports, forecast).
+
+    A key's forecast is its daily mean over the last 52 whole weeks, times two factors that all keys
+    share: how busy the weekday is, and how busy the four weeks around the same day a year earlier
+    were. Shared factors rest on many rows, so a key with few is not fitted to its own chance.
+    Both are left at 1 while the history is too short for them. Each key with a row before the
+    last `days` has a row for every day; `reports` is the count that came.
+    """
+    last = F.lit(counts.agg(F.max("date")).first()[0]).cast("date")
+    start = F.date_sub(last, days - 1)
+    past = counts.where(F.col("date") < start)
+    known = past.agg(F.date_diff(F.first(start), F.min("date"))).first()[0] or 1
+    span = min(364, known // 7 * 7) or known
+    year = past.where(F.col("date") >= F.date_sub(start, span))
+    total = year.agg(F.sum("count")).first()[0] or 0
+    dates = F.explode(F.sequence(start, last)).alias("date")
+
+    factor = F.lit(1.0)
+    calendar = counts.sparkSession.range(1).where(last.isNotNull()).select(dates)
+    if known >= 7:
+        weekdays = year.groupBy(F.weekday("date").alias("weekday")).agg(F.sum("count").alias("on_weekday"))
+        calendar = calendar.withColumn("weekday", F.weekday("date")).join(F.broadcast(weekdays), "weekday", "left")
+        factor *= (F.coalesce("on_weekday", F.lit(0)) + 1) / (total / 7 + 1)
+    if known >= 364 + 14:
+        around = past.where(F.col("date") >= F.date_sub(start, 364 + 14)).groupBy("date").agg(F.sum("count").alias("count"))
+        season = around.select(F.explode(F.sequence(F.date_add("date", 350), F.date_add("date", 378))).alias("date"), "count").groupBy(
+            "date").agg(F.sum("count").alias("around"))
+        calendar = calendar.join(F.broadcast(season.where(F.col("date").between(start, last))), "date", "left")
+        factor *= (F.coalesce("around", F.lit(0)) + 1) / (total * 29 / span + 1)
+    level = F.coalesce(F.sum(F.when(F.col("date") >= F.date_sub(start, span), F.col("count"))), F.lit(0)) / span
+    expected = past.groupBy(key).agg(level.alias("level")).select(key, "level", dates)
+    came = counts.where(F.col("date") >= start).groupBy(key, "date").agg(F.sum("count").alias("reports"))
+    return expected.join(F.broadcast(calendar.select("date", factor.alias("factor"))), "date").join(came, [key, "date"], "left").select(
+        key, "date", F.coalesce("reports", F.lit(0)).cast("bigint").alias("reports"), (F.col("level") * F.col("factor")).alias("forecast"))

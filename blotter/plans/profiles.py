@@ -144,6 +144,16 @@ def inferred_export_schema(spark: SparkSession, folder: str) -> DataFrame:
     return PR.infer_types(complaints(spark, folder))
 
 
+def inferred_type_session(spark: SparkSession, folder: str, view: str = "complaints_typed", share: float = 0.99) -> DataFrame:
+    """The export with the types that at least `share` of each column's filled cells fit, also registered as the SQL view `view`.
+
+    So a few mistyped dates or times do not turn their column into text; `inferred_export_schema` counts them.
+    """
+    typed = PR.with_inferred_types(complaints(spark, folder), share=share)
+    typed.createOrReplaceTempView(view)
+    return typed
+
+
 def numeric_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of every pair of numeric location columns."""
     return PR.correlation_matrix(complaints(spark, folder))

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.columns import BOROUGHS
+from blotter.columns import BOROUGHS, PRECINCT, REPORT_DATE, START_DATE
+from blotter.functions.cells import good_date, parse_date, parse_int
 from blotter.operators import counts as C, series as S
-from blotter.operators.prepare import normalize_area, unpivot_periods
+from blotter.operators.prepare import filter_valid_dates, normalize_area, unpivot_periods
 from blotter.operators.reshape import complete_series
 from blotter.plans import duck as D
 from blotter.sources.sinks import output_path, store_and_read
@@ -133,10 +134,27 @@ def weather_days(spark: SparkSession, folder: str, years: tuple[int, int]) -> Da
         (F.dayofmonth("date") == 1).cast("int").alias("first_of_month"))
 
 
+#: What may move the number of complaints of a day.
+DRIVERS = ["tmax", "prcp", "weekend", "special_day", "first_of_month"]
+
+
 def daily_offence_drivers(spark: SparkSession, folder: str, years: tuple[int, int] = (2009, 2015)) -> DataFrame:
     """How temperature, rain, weekends, special days and first days of a month jointly move each code's daily count."""
     counts = C.counts_by_date(complaints(spark, folder)).where("code is not null")
-    return S.least_squares(counts, weather_days(spark, folder, years), ["tmax", "prcp", "weekend", "special_day", "first_of_month"])
+    return S.least_squares(counts, weather_days(spark, folder, years), DRIVERS).drop("mean_count")
+
+
+def station_weather_effects(spark: SparkSession, folder: str, years: tuple[int, int] = (2009, 2015)) -> DataFrame:
+    """How the same conditions jointly move each precinct's daily count, beside its mean count."""
+    counts = C.count_by(filter_valid_dates(complaints(spark, folder)), {"date": parse_date(START_DATE), "precinct": parse_int(PRECINCT)})
+    return S.least_squares(counts.where("precinct is not null"), weather_days(spark, folder, years), DRIVERS, key="precinct")
+
+
+def precinct_report_forecast(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
+    """Each precinct's expected and actual reports on the last `days` days known, forecast from the days before."""
+    counts = C.count_by(complaints(spark, folder), {"date": good_date(REPORT_DATE), "precinct": parse_int(PRECINCT)}).dropna()
+    # One row per precinct and day, which the forecast reads several times.
+    return S.forecast_days(store_and_read(counts, output_path(spark, "precinct_report_days", folder)), "precinct", days)
 
 
 def offence_price_correlation_screen(spark: SparkSession, folder: str) -> DataFrame:

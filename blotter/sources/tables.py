@@ -66,24 +66,6 @@ def read_raw_csv(spark: SparkSession, path: str, columns: list[str] = COMPLAINT_
     )
 
 
-def read_named_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",",
-                   header: bool = False) -> DataFrame:
-    """Read a headerless (or headed) delimited file with columns named and typed by `schema`."""
-    return (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .csv(path)
-    )
-
-
-def read_inferred_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Scan a delimited file with a header, letting Spark infer column types."""
-    return spark.read.option("header", True).option("inferSchema", True).option("sep", sep).csv(path)
-
-
 def read_complaints(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Read the complaint export as raw text.
 

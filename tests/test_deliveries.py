@@ -7,7 +7,8 @@ import json
 import pytest
 
 from blotter.columns import COMPLAINT_COLUMNS, ID
-from blotter.operators.deliveries import changed_rows, load_json_deliveries
+from blotter.operators.deliveries import changed_rows, load_json_deliveries, refresh_daily_counts
+from blotter.sources.sinks import write_delimited
 from blotter.sources.tables import complaint_schema
 from blotter.streaming import jobs
 
@@ -64,3 +65,23 @@ def test_revisions_arrive_in_any_order(spark, deliver):
     assert found() == [(4, "2010-05-02", 1)]
     deliver([(1, None, "02/10/2010"), (2, None, "01/31/2010"), (2, None, "02/01/2010"), (2, None, "01/31/2010"), (3, None, "bad"), (4, None, "01/01/2010")])
     assert found() == [(1, "2010-03-01", 19), (2, "2010-01-31", 30)] == found()
+
+
+def test_counts_follow_revisions(spark, tmp_path):
+    days = {1: "01/01/2010", 2: "01/02/2010", 3: "13/01/2010"}
+    parts = [[(1, 1, "341", "01/05/2010"), (2, 1, "341", "01/05/2010"), (3, 3, "341", "01/05/2010"), (6, 2, "x", "01/05/2010")],
+             [(1, 2, "341", "01/06/2010"), (2, 2, "105", "01/04/2010"), (3, 1, "105", "01/06/2010"), (4, 1, "341", "01/06/2010")],
+             [(4, 3, "341", "01/07/2010"), (5, 1, "105", "01/07/2010"), (5, 1, "105", "01/07/2010")]]
+    paths = []
+    for i, rows in enumerate(parts):
+        cells = [tuple({ID: n, "CMPLNT_FR_DT": days[d], "CMPLNT_TO_DT": days[d], "RPT_DT": r, "KY_CD": c}.get(name) for name in COMPLAINT_COLUMNS) for n, d, c, r in rows]
+        paths.append(str(tmp_path / f"delivery-{i}"))
+        write_delimited(spark.createDataFrame(cells, complaint_schema()), paths[-1], header=True)
+    table = str(tmp_path / "table")
+    found = lambda df: {(r.date.day, r.code, r["count"]) for r in df.collect()}
+    assert found(refresh_daily_counts(spark, paths[:1], table)) == {(1, 341, 2), (2, None, 1)}
+    assert found(refresh_daily_counts(spark, paths[1:2], table, loaded=1)) == {(1, 341, 2), (2, 341, 1), (1, 105, 1), (2, None, 1)}
+    last = {(1, 341, 1), (2, 341, 1), (1, 105, 2), (2, None, 1)}
+    assert found(refresh_daily_counts(spark, paths[2:], table, loaded=2)) == last
+    assert found(refresh_daily_counts(spark, paths[:2], table, loaded=3)) == last  # nothing new
+    assert found(refresh_daily_counts(spark, paths[::-1], str(tmp_path / "other"))) == last
