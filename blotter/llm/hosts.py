@@ -1,14 +1,16 @@
 """URL filters: a list of site rules, then the reputation of each host.
 
-A page's outcome is bad if its text is mostly noise. The share of bad pages is estimated for
-every host by empirical Bayes: a host with few pages leans on its registered domain, a domain on
+Reputation rests on pages whose outcome is known, good or bad. The share of bad pages is estimated
+for every host by empirical Bayes: a host with few pages leans on its registered domain, a domain on
 its suffix and a suffix on all pages, each as far as the outcomes below it vary little. A host is
-blocked only if even the lower bound of that estimate is too high.
+blocked only if even the lower bound of that share, a quantile of its beta posterior, is too high.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +25,13 @@ SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au",
             "co.in", "co.za", "com.br", "com.cn", "com.mx", "com.tr", "com.ar", "com.tw", "com.hk", "com.sg", "co.il")
 #: Share of noise marks in a page's visible text above which its outcome is bad.
 NOISE_SHARE = 0.05
-#: A host is blocked if its share of bad pages is above this, up to BOUND_ERRORS standard errors.
+#: Share of a page's visible text inside links above which its outcome is bad too.
+LINK_SHARE = 0.5
+#: A host is blocked if its share of bad pages is above MOST_BAD with at least this probability.
 MOST_BAD = 0.5
-BOUND_ERRORS = 2.0
+SURE = 0.975
+#: Pages that a prior counts for at least, as many as a uniform one, so that a few pages alone never make a host's share certain.
+LEAST_PRIOR = 2
 
 
 def url_host(url: Column) -> Column:
@@ -49,11 +55,44 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def noisy_page(html: Column) -> Column:
-    """Whether noise marks make up more than NOISE_SHARE of a page's text outside tags, scripts and styles."""
-    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>|&[a-z]+;|\s+", "")
+def looks_bad(html: Column) -> Column:
+    """The outcome of a page that nobody has labelled: bad if noise marks or links make up too much of its visible text."""
+    visible = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->", "")
+    tags = r"(?i)<[^>]*>|&[a-z]+;|\s+"
+    text = F.regexp_replace(visible, tags, "")
     marks = F.length(text) - F.length(F.translate(text, "#*$%|!<>", ""))
-    return F.coalesce(marks > NOISE_SHARE * F.length(text), F.lit(False))
+    unlinked = F.regexp_replace(F.regexp_replace(visible, r"(?is)<a\b.*?</a>", ""), tags, "")
+    bad = (marks > NOISE_SHARE * F.length(text)) | (F.length(unlinked) < (1 - LINK_SHARE) * F.length(text))
+    return F.coalesce(bad, F.lit(False))
+
+
+def _log_gamma(x: Column) -> Column:
+    """Stirling's series at x + 8, taken back by the eight factors between."""
+    y = x + 8
+    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
+    return series - F.log(reduce(Column.__mul__, (x + i for i in range(1, 8)), x))
+
+
+def beta_above(a: Column, b: Column, limit: float) -> Column:
+    """The probability that a beta variable of parameters `a` and `b` is above `limit`.
+
+    The continued fraction of the incomplete beta function, from the side where it converges fast. The
+    terms that it needs grow with the root of a + b.
+    """
+    low = F.lit(limit) < (a + 1) / (a + b + 2)
+    p, q = F.when(low, a).otherwise(b), F.when(low, b).otherwise(a)
+    x = F.when(low, limit).otherwise(1 - limit)
+
+    def step(rest: Column, i: Column) -> Column:
+        m = F.floor(i / 2)
+        odd = -(p + m) * (p + q + m) / ((p + 2 * m) * (p + 2 * m + 1))
+        even = m * (q - m) / ((p + 2 * m - 1) * (p + 2 * m))
+        return 1 + x * F.when(i % 2 == 1, odd).otherwise(even) / rest
+
+    terms = F.sequence((40 + 6 * F.sqrt(a + b)).cast("int"), F.lit(1), F.lit(-1))
+    scale = F.exp(p * F.log(x) + q * F.log(1 - x) + _log_gamma(p + q) - _log_gamma(p) - _log_gamma(q)) / p
+    tail = scale / F.aggregate(terms, F.lit(1.0), step)
+    return F.when(low, 1 - tail).otherwise(tail)
 
 
 def _estimates(children: DataFrame, parent: str | None) -> DataFrame:
@@ -69,20 +108,28 @@ def _estimates(children: DataFrame, parent: str | None) -> DataFrame:
     excess = F.col("seen") - F.col("bad") * F.col("bad") / F.col("n")
     free = F.col("n") - F.col("squares") / F.col("n") - (F.col("children") - 1)
     likeness = F.when(free > 0, (excess / (mean * (1 - mean)) - (F.col("children") - 1)) / free).otherwise(F.lit(0.5))
-    likeness = F.greatest(F.lit(0.001), F.least(F.lit(0.99), likeness))
+    likeness = F.greatest(F.lit(0.001), F.least(F.lit(1 / (1 + LEAST_PRIOR)), likeness))
     return found.select(*([parent] if parent else []), "n", "bad", (1 / likeness - 1).alias("weight"))
 
 
 def host_reputation(outcomes: DataFrame, suffixes_known: tuple[str, ...] = SUFFIXES) -> DataFrame:
-    """For every host in `outcomes` (host, n pages, bad among them): its `bad_share` and the bound below it, `bad_least`.
+    """For every host in `outcomes` (host, n pages, bad among them): its `bad_share`, and how probable it is that this is above MOST_BAD, `bad_surely`.
 
     A registered domain has one label more than the longest of `suffixes_known` that fits, or than the last label.
+    An IP address is a domain of its own, without a suffix.
     """
     ending = "|".join([*map(re.escape, suffixes_known), "[^.]*"])
+
+    def part(name: Column, pattern: str, group: int, of_address: Column) -> Column:
+        return F.when(name.rlike(r"^[0-9]+(\.[0-9]+){3}\z"), of_address).otherwise(F.regexp_extract(name, pattern, group))
+
+    def suffix_of(name: Column) -> Column:
+        return part(name, rf"(?:^|\.)({ending})$", 1, F.lit(""))
+
     name = F.regexp_replace(F.regexp_replace("host", r"^.*@", ""), r":[0-9]*$", "")
-    hosts = stored(outcomes.select("host", "n", "bad", F.regexp_extract(name, rf"(?:[^.]*\.)?(?:{ending})$", 0).alias("domain"),
-                                   F.regexp_extract(name, rf"(?:^|\.)({ending})$", 1).alias("suffix")), "hosts")
-    domains = _estimates(hosts, "domain").withColumn("suffix", F.regexp_extract("domain", rf"(?:^|\.)({ending})$", 1))
+    hosts = stored(outcomes.select("host", "n", "bad", part(name, rf"(?:[^.]*\.)?(?:{ending})$", 0, name).alias("domain"),
+                                   suffix_of(name).alias("suffix")), "hosts")
+    domains = _estimates(hosts, "domain").withColumn("suffix", suffix_of(F.col("domain")))
     suffixes = _estimates(domains, "suffix")
     everything = _estimates(suffixes, None)
 
@@ -95,30 +142,33 @@ def host_reputation(outcomes: DataFrame, suffixes_known: tuple[str, ...] = SUFFI
     level = lean(suffixes, top, [], "mean0", "mean1").select("suffix", "mean1", F.col("weight").alias("prior_weight"))
     level = lean(domains, level, ["suffix"], "mean1", "mean2").select("domain", "mean2", F.col("weight").alias("prior_weight"))
     known = lean(hosts, level, ["domain"], "mean2", "bad_share")
-    # The score bound also holds for shares near 0 or 1 and few pages.
-    share, pages, square = F.col("bad_share"), F.col("n") + F.col("prior_weight"), BOUND_ERRORS**2
-    error = BOUND_ERRORS * F.sqrt(share * (1 - share) / pages + square / (4 * pages * pages))
-    least = (share + square / (2 * pages) - error) / (1 + square / pages)
-    return known.select("host", "bad_share", F.greatest(F.lit(0.0), least).alias("bad_least"))
+    share, pages = F.col("bad_share"), F.col("n") + F.col("prior_weight")
+    return known.select("host", "bad_share", beta_above(share * pages, (1 - share) * pages, MOST_BAD).alias("bad_surely"))
 
 
-def judge_pages(pages: DataFrame, rules: dict[str, str] = SITE_RULES, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: dict[str, str] = SITE_RULES, suffixes: tuple[str, ...] = SUFFIXES,
+                outcomes: DataFrame | None = None) -> DataFrame:
     """Allow or block every row of `pages` (page_id, url, html): by the longest fitting rule, else by its host.
 
-    Returns page_id, host, path, rule, verdict, and the host's `bad_share` and `bad_least`. A null
-    url, or one without `://`, has an empty host, which is judged like any other; pages without html
-    count as good; repeated rows count as often as they occur.
+    `outcomes` (page_id, bad) has the labelled pages, each once; without it they come from `looks_bad`. Hosts
+    without a labelled page are allowed. Returns page_id, host, path, rule, verdict, and the host's
+    `bad_share` and `bad_surely`. A null url, or one without `://`, has an empty host, which is judged like any
+    other; pages without html count as good; repeated rows count as often as they occur.
     """
-    read = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
-                        noisy_page(F.col("html")).cast("int").alias("noisy"))
-    outcomes = read.groupBy("host").agg(F.count("*").alias("n"), F.sum("noisy").alias("bad"))
+    host, path = url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
+    read = pages.select("page_id", host, path)
+    if outcomes is None:
+        seen = pages.select(host, looks_bad(F.col("html")).alias("bad"))
+    else:
+        seen = read.join(outcomes.where("bad is not null").select("page_id", "bad"), "page_id")
+    counts = seen.groupBy("host").agg(F.count("*").alias("n"), F.count_if(F.col("bad")).alias("bad"))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     verdicts = F.lit("allow")
     for name, verdict in rules.items():
         verdicts = F.when(F.col("rule") == name, verdict).otherwise(verdicts)
-    judged = F.when(F.col("rule").isNull() & (F.col("bad_least") > MOST_BAD), "block").otherwise(verdicts)
-    return read.drop("noisy").withColumn("rule", rule).join(host_reputation(outcomes, suffixes), "host").select(
-        "page_id", "host", "path", "rule", judged.alias("verdict"), "bad_share", "bad_least")
+    judged = F.when(F.col("rule").isNull() & (F.col("bad_surely") >= SURE), "block").otherwise(verdicts)
+    return read.withColumn("rule", rule).join(host_reputation(counts, suffixes), "host", "left").select(
+        "page_id", "host", "path", "rule", judged.alias("verdict"), "bad_share", "bad_surely")
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """URL rules against a plain Python version, and reputations of made-up hosts."""
 
+import math
+
+import numpy as np
 import pytest
 
 from blotter.llm.hosts import SITE_RULES, judge_pages
@@ -56,3 +59,28 @@ def test_sites_under_a_suffix_of_two_labels_are_apart(spark):
     found = {r.host: r.bad_share for r in host_reputation(spark.createDataFrame(rows, "host string, n long, bad long")).collect()}
     # Hosts with the same pages differ only by the site they belong to.
     assert len(found) == len(rows) and found["new.bad.co.uk"] > found["new.good.co.uk"]
+
+
+def test_posterior_equals_integration(spark):
+    from pyspark.sql import functions as F
+
+    from blotter.llm.hosts import beta_above
+
+    cases = [(1.0, 1.0), (0.5, 0.5), (3.2, 1.7), (40.0, 25.0), (25.0, 40.0), (900.0, 1000.0), (50_200.0, 50_000.0), (2_000_500.0, 2_000_000.0), (300.0, 2.0)]
+    found = spark.createDataFrame(cases, "a double, b double").select("a", "b", beta_above(F.col("a"), F.col("b"), 0.5).alias("p")).collect()
+    for r in found:
+        # The density over the log odds is smooth, and negligible beyond these ends.
+        middle, width = math.log(r.a / r.b), math.sqrt(1 / r.a + 1 / r.b)
+        grid = np.linspace(middle - 40 * width, middle + 40 * width, 2_000_001)
+        log = r.a * grid - (r.a + r.b) * np.logaddexp(0, grid)
+        weight = np.exp(log - log.max())
+        assert r.p == pytest.approx(weight[grid > 0].sum() / weight.sum(), abs=2e-4), (r.a, r.b)
+
+
+def test_labelled_outcomes_decide(spark):
+    rows = [(i, f"http://{'10.0.0.1' if i % 2 else '10.0.9.1'}/{i}", "<p>same words</p>") for i in range(80)] + [(99, "http://unknown.test/", None)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    outcomes = spark.createDataFrame([(i, bool(i % 2)) for i in range(80)] + [(500, True)], "page_id bigint, bad boolean")
+    verdicts = {(r.host, r.verdict) for r in judge_pages(pages, {}, outcomes=outcomes).collect()}
+    assert verdicts == {("10.0.0.1", "block"), ("10.0.9.1", "allow"), ("unknown.test", "allow")}
+    assert {r.verdict for r in judge_pages(pages, {}).collect()} == {"allow"}
