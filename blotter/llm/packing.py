@@ -128,8 +128,8 @@ class WordTokens:
     """The ids that the `tokenizers` library gives, for a vocabulary that lower-cases text and cuts it by WORDS.
 
     Each distinct word is merged once: a text splits at spaces, a new unit between spaces splits
-    into words. A unit that normalisation could change beyond its letters' case, or that may hold
-    a special token, goes to the library whole.
+    into words. A unit that normalisation could change beyond its letters' case, that may hold a
+    special token, or that has a character new to Python's own Unicode tables goes to the library whole.
     """
 
     WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -149,7 +149,7 @@ class WordTokens:
     @staticmethod
     def _plain(unit: str) -> bool:
         return "<|" not in unit and (
-            unit.isascii() or is_normalized("NFC", unit) and not ("\u0130" in unit or "\u03a3" in unit))
+            unit.isascii() or unit.isprintable() and is_normalized("NFC", unit) and not ("\u0130" in unit or "\u03a3" in unit))
 
     def _encode_whole(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]

@@ -63,6 +63,20 @@ def test_ids_match_the_library(vocabulary):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_ids_of_every_character_match_the_library(vocabulary):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(vocabulary)
+    library.no_truncation()
+    library.no_padding()
+    tokens = WordTokens(vocabulary)
+    for start in range(0, 0x110000, 0x4000):
+        characters = [chr(c) for c in range(start, start + 0x4000) if not 0xD800 <= c < 0xE000]
+        texts = [" ".join(f"a{c}1{c}B" for c in characters[i:i + 64]) for i in range(0, len(characters), 64)]
+        for ids, text in zip(tokens.encode(texts), texts):
+            assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_pieces_fill_sequences_without_gaps(spark, vocabulary):
     rows = [(1, None), (2, "a b c"), (2, "a b c"), (None, "d"), (5, "word " * 100), (6, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "'x' as length", "0 as part")
