@@ -23,8 +23,6 @@ from blotter.sources.tables import read_table
 
 #: Labelled documents that a field is fitted on, chosen by a hash of their id.
 FIT_DOCUMENTS = 6_000
-#: Consecutive lines of one document that fitting looks at, from a place the text's size decides.
-FIT_LINES = 128
 #: Rows with at least this score count as good.
 GOOD_SCORE = 0.3
 #: Features of one line.
@@ -191,7 +189,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> LineField:
-    """Fit a field on up to `most` documents of `docs` that `labels` (doc_id, quality) marks and that aren't held out.
+    """Fit a field on all lines of up to `most` documents of `docs` that `labels` (doc_id, quality) marks and that aren't held out.
 
     Null ids and labels are left out, and so are documents without words. Without both kinds
     of label the field scores every document that has words alike.
@@ -206,10 +204,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS)
             for part in byte_slices(batch.column("text")):
                 features, lengths, edges = line_features(part)
                 for i, quality in enumerate(batch.column("quality").slice(done, len(part)).to_pylist()):
-                    n = edges[i + 1] - edges[i]
-                    if n:
-                        at = edges[i] + len(part[i]) % max(1, n - FIT_LINES + 1)
-                        cut = slice(at, min(at + FIT_LINES, edges[i + 1]))
+                    cut = slice(edges[i], edges[i + 1])
+                    if edges[i] < edges[i + 1]:
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([quality], pa.int32()), pa.array([features[cut].astype("<f4").tobytes()]),
                              pa.array([lengths[cut].astype("<i8").tobytes()])], names=["quality", "features", "lengths"])
