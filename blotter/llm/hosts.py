@@ -143,7 +143,9 @@ def host_reputation(outcomes: DataFrame, suffixes_known: tuple[str, ...] = SUFFI
     level = lean(domains, level, ["suffix"], "mean1", "mean2").select("domain", "mean2", F.col("weight").alias("prior_weight"))
     known = lean(hosts, level, ["domain"], "mean2", "bad_share")
     share, pages = F.col("bad_share"), F.col("n") + F.col("prior_weight")
-    return known.select("host", "bad_share", beta_above(share * pages, (1 - share) * pages, MOST_BAD).alias("bad_surely"))
+    # The posterior's formula names its parameters many times, so they are computed before it.
+    posterior = stored(known.select("host", "bad_share", (share * pages).alias("a"), ((1 - share) * pages).alias("b")), "posteriors")
+    return posterior.select("host", "bad_share", beta_above(F.col("a"), F.col("b"), MOST_BAD).alias("bad_surely"))
 
 
 def judge_pages(pages: DataFrame, rules: dict[str, str] = SITE_RULES, suffixes: tuple[str, ...] = SUFFIXES,
