@@ -41,9 +41,12 @@ def _state_store(spark: SparkSession) -> None:
 
 
 def complaint_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 256, files: str = "complaints*.parquet") -> DataFrame:
-    """The export files in `folder` that match `files` as a stream of raw text rows, a bounded number per batch."""
-    reader = spark.readStream.schema(complaint_schema()).option("pathGlobFilter", files)
-    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder).select(*COMPLAINT_COLUMNS)
+    """The exports in `folder` that match `files` as a stream of raw text rows, a bounded number of files per batch.
+
+    An export is a single file or a folder of part files, as Spark writes it.
+    """
+    reader = spark.readStream.schema(complaint_schema()).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{files}").select(*COMPLAINT_COLUMNS)
 
 
 def _paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from blotter.plans import counts as P, profiles as PR, validation as V
 from blotter.sources.sinks import read_delimited, write_delimited
@@ -73,6 +74,17 @@ def test_stream_report_days_in_any_time_zone(spark):
     assert {(r["report_date"], r["code"]): r["count"] for r in rows} == want
 
 
+@pytest.fixture
+def parts(spark, tmp_path):
+    """A folder whose complaints table is itself a folder of part files."""
+    spark.read.parquet(f"{data_dir('sf0.001')}/complaints.parquet").repartition(3).write.parquet(f"{tmp_path}/complaints.parquet")
+    return str(tmp_path)
+
+
+def test_daily_stream_reads_part_files(spark, parts):
+    assert rows_of(J.streaming_daily_offence_counts(spark, parts).collect()) == rows_of(P.daily_offence_counts(spark, parts).collect())
+
+
 def test_delimited_round_trip(spark):
     # Made-up complaint rows with commas, quotes, spaces and the delimiter's characters.
     rows = [
