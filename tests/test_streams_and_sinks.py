@@ -8,7 +8,10 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from blotter.columns import REPORT_DATE
+from blotter.functions.cells import parse_date
 from blotter.plans import counts as P, profiles as PR, validation as V
+from blotter.sources import sinks
 from blotter.sources.sinks import read_delimited, write_delimited
 from blotter.sources.tables import complaint_schema
 from blotter.streaming import jobs as J
@@ -85,6 +88,10 @@ def test_daily_stream_reads_part_files(spark, parts):
     assert rows_of(J.streaming_daily_offence_counts(spark, parts).collect()) == rows_of(P.daily_offence_counts(spark, parts).collect())
 
 
+def test_location_stream_reads_part_files(spark, parts):
+    assert rows_of(J.streaming_location_counts(spark, parts).collect()) == rows_of(P.location_offence_counts(spark, parts).collect())
+
+
 def test_delimited_round_trip(spark):
     # Made-up complaint rows with commas, quotes, spaces and the delimiter's characters.
     rows = [
