@@ -92,6 +92,11 @@ def test_location_stream_reads_part_files(spark, parts):
     assert rows_of(J.streaming_location_counts(spark, parts).collect()) == rows_of(P.location_offence_counts(spark, parts).collect())
 
 
+def test_report_day_stream_reads_part_files(spark, parts):
+    dated = spark.read.parquet(f"{parts}/complaints.parquet").where(parse_date(REPORT_DATE).isNotNull()).count()
+    assert sum(r["count"] for r in J.streaming_report_day_counts(spark, parts).collect()) == dated > 0
+
+
 def test_delimited_round_trip(spark):
     # Made-up complaint rows with commas, quotes, spaces and the delimiter's characters.
     rows = [
