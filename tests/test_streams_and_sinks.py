@@ -97,6 +97,11 @@ def test_report_day_stream_reads_part_files(spark, parts):
     assert sum(r["count"] for r in J.streaming_report_day_counts(spark, parts).collect()) == dated > 0
 
 
+def test_revision_stream_reads_part_files(spark, parts):
+    whole = J.streaming_revised_reports(spark, data_dir("sf0.001"))
+    assert rows_of(J.streaming_revised_reports(spark, parts).collect()) == rows_of(whole.collect())
+
+
 def test_delimited_round_trip(spark):
     # Made-up complaint rows with commas, quotes, spaces and the delimiter's characters.
     rows = [
