@@ -102,6 +102,10 @@ def test_revision_stream_reads_part_files(spark, parts):
     assert rows_of(J.streaming_revised_reports(spark, parts).collect()) == rows_of(whole.collect())
 
 
+def test_validated_stream_reads_part_files(spark, parts):
+    assert J.streaming_validated_ingest(spark, parts).count() == V.quarantine_clean_rows(spark, parts).count() > 0
+
+
 def test_delimited_round_trip(spark):
     # Made-up complaint rows with commas, quotes, spaces and the delimiter's characters.
     rows = [
