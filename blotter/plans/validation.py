@@ -26,15 +26,8 @@ def column_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """VALID, INVALID or NULL for every non-id cell, written as one folder per column and read back."""
     report = V.validate_table(complaints(spark, folder))
     path = output_path(spark, "column_validation_report", folder)
-    report.write.mode("overwrite").partitionBy("column_name").option("quote", '"').option(
-        "escape", '"').option("ignoreLeadingWhiteSpace", False).option(
-        "ignoreTrailingWhiteSpace", False).option("emptyValue", "").option("lineSep", "\n").csv(path)
-    back = (
-        spark.read.schema(REPORT_SCHEMA + ", column_name string")
-        .option("quote", '"').option("escape", '"').option("multiLine", True).option("lineSep", "\n")
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    write_delimited(report, path, compression="gzip", partition_by=["column_name"])
+    back = read_delimited(spark, path, REPORT_SCHEMA + ", column_name string")
     return back.select(ID, "column_name", "value", "base_type", "semantic_type", "status")
 
 

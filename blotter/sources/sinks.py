@@ -10,12 +10,18 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 OUTPUT_SETTING = "blotter.output.dir"
 
+# A task that writes to a few partition folders keeps a file open in each, instead of sorting its rows by folder.
+# Java compiles no method above the second size; beyond it Spark evaluates wide rows in smaller methods.
+WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32", "spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
@@ -71,10 +77,25 @@ def _csv_writer(df: DataFrame, sep: str, header: bool, mode: str):
     )
 
 
+@contextmanager
+def write_settings(spark: SparkSession) -> Iterator[None]:
+    """Within this block `WRITE_SETTINGS` hold for the session, after it the former ones."""
+    before = {k: spark.conf.get(k, None) for k in WRITE_SETTINGS}
+    for k, v in WRITE_SETTINGS.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False,
-                    mode: str = "overwrite") -> None:
-    """Write `df` as delimited text parts, one per partition, replacing old output by default."""
-    _csv_writer(df, sep, header, mode).csv(path)
+                    mode: str = "overwrite", compression: str = "none", partition_by: list[str] | None = None) -> None:
+    """Write `df` as delimited text parts, replacing old output by default."""
+    w = _csv_writer(df, sep, header, mode).option("compression", compression)
+    with write_settings(df.sparkSession):
+        (w.partitionBy(*partition_by) if partition_by else w).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, order_by: list[str | Column], sep: str = ",",

@@ -106,6 +106,12 @@ def test_validated_stream_reads_part_files(spark, parts):
     assert J.streaming_validated_ingest(spark, parts).count() == V.quarantine_clean_rows(spark, parts).count() > 0
 
 
+def test_report_is_compressed_and_reads_back(spark, parts):
+    report = V.column_validation_report(spark, parts)
+    assert all(f.endswith(".csv.gz") for f in report.inputFiles())
+    assert report.count() == 23 * spark.read.parquet(f"{parts}/complaints.parquet").count()
+
+
 def test_delimited_round_trip(spark):
     # Made-up complaint rows with commas, quotes, spaces and the delimiter's characters.
     rows = [
