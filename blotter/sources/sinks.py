@@ -22,6 +22,9 @@ OUTPUT_SETTING = "blotter.output.dir"
 # Java compiles no method above the second size; beyond it Spark evaluates wide rows in smaller methods.
 WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32", "spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# Cells may hold line breaks, so a text file is read by one task as a whole; larger results get more files.
+FILE_ROWS = 250_000
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
@@ -92,8 +95,8 @@ def write_settings(spark: SparkSession) -> Iterator[None]:
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False,
                     mode: str = "overwrite", compression: str = "none", partition_by: list[str] | None = None) -> None:
-    """Write `df` as delimited text parts, replacing old output by default."""
-    w = _csv_writer(df, sep, header, mode).option("compression", compression)
+    """Write `df` as delimited text parts of at most `FILE_ROWS` rows, replacing old output by default."""
+    w = _csv_writer(df, sep, header, mode).option("maxRecordsPerFile", FILE_ROWS).option("compression", compression)
     with write_settings(df.sparkSession):
         (w.partitionBy(*partition_by) if partition_by else w).csv(path)
 

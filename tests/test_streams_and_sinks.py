@@ -112,6 +112,13 @@ def test_report_is_compressed_and_reads_back(spark, parts):
     assert report.count() == 23 * spark.read.parquet(f"{parts}/complaints.parquet").count()
 
 
+def test_long_text_results_get_more_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FILE_ROWS", 2)
+    write_delimited(spark.range(5).coalesce(1), str(tmp_path / "export"))
+    back = read_delimited(spark, str(tmp_path / "export"), "id bigint")
+    assert len(back.inputFiles()) == 3 and sorted(r.id for r in back.collect()) == [0, 1, 2, 3, 4]
+
+
 def test_delimited_round_trip(spark):
     # Made-up complaint rows with commas, quotes, spaces and the delimiter's characters.
     rows = [
