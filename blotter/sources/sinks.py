@@ -134,7 +134,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    with write_settings(df.sparkSession):
+        w.parquet(path)
 
 
 def store_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

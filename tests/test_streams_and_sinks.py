@@ -119,6 +119,15 @@ def test_long_text_results_get_more_files(spark, tmp_path, monkeypatch):
     assert len(back.inputFiles()) == 3 and sorted(r.id for r in back.collect()) == [0, 1, 2, 3, 4]
 
 
+def test_write_settings_hold_for_writes_only(spark, tmp_path):
+    before = {k: spark.conf.get(k, None) for k in sinks.WRITE_SETTINGS}
+    with sinks.write_settings(spark):
+        assert {k: spark.conf.get(k) for k in sinks.WRITE_SETTINGS} == sinks.WRITE_SETTINGS
+    assert {k: spark.conf.get(k, None) for k in sinks.WRITE_SETTINGS} == before
+    stored = sinks.store_and_read(spark.range(6).selectExpr("id", "id % 2 AS side"), str(tmp_path / "table"), ["side"])
+    assert {(r.id, r.side) for r in stored.collect()} == {(i, i % 2) for i in range(6)}
+
+
 def test_delimited_round_trip(spark):
     # Made-up complaint rows with commas, quotes, spaces and the delimiter's characters.
     rows = [
