@@ -75,20 +75,20 @@ def fill_placeholders(spark: SparkSession, folder: str) -> DataFrame:
     return V.fill_placeholders(complaints(spark, folder))
 
 
-def _split_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate every complaint once and store it in one of two tables, `rows=clean` and `rows=quarantined`."""
+def _split_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Validate every complaint once and store it below `name` in one of two tables, `rows=clean` and `rows=quarantined`."""
     marked = V.with_invalid_columns(complaints(spark, folder)).withColumn("rows", F.when(F.col("n_invalid") == 0, "clean").otherwise("quarantined"))
-    return store_and_read(marked, output_path(spark, "split_complaints", folder), partition_by=["rows"])
+    return store_and_read(marked, output_path(spark, name, folder), partition_by=["rows"])
 
 
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Store clean complaints and those with an INVALID cell apart, and return the ids of these with the failing columns."""
-    return _split_rows(spark, folder).where("rows = 'quarantined'").select(ID, "invalid_columns", "n_invalid")
+    return _split_rows(spark, folder, "quarantined_complaints").where("rows = 'quarantined'").select(ID, "invalid_columns", "n_invalid")
 
 
 def quarantine_clean_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Store clean complaints and those with an INVALID cell apart, and return the clean ones, unchanged."""
-    return _split_rows(spark, folder).where("rows = 'clean'").select(*COMPLAINT_COLUMNS)
+    return _split_rows(spark, folder, "clean_complaints").where("rows = 'clean'").select(*COMPLAINT_COLUMNS)
 
 
 def redelimit_complaints(spark: SparkSession, folder: str, sep: str = EXPORT_DELIMITER) -> DataFrame:
