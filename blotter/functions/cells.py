@@ -22,12 +22,13 @@ from blotter.columns import YEARS
 # return, form feed and vertical tab.
 WHITESPACE = " \t\n\r\f\u000b"
 
-DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
-TIME_SHAPE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-CLOCK_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-INT_SHAPE = r"^[+-]?[0-9]+\z"
-NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-POINT_SHAPE = r"^\(\s*([^,()]+?)\s*,\s*([^,()]+?)\s*\)\z"
+# The shapes end at the very end of the text, where nothing follows; `$` would also match before a last line break.
+DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}(?![\s\S])"
+TIME_SHAPE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}(?![\s\S])"
+CLOCK_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?![\s\S])"
+INT_SHAPE = r"^[+-]?[0-9]+(?![\s\S])"
+NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?(?![\s\S])"
+POINT_SHAPE = r"^\(\s*([^,()]+?)\s*,\s*([^,()]+?)\s*\)(?![\s\S])"
 
 
 def _col(c: str | Column) -> Column:
@@ -35,8 +36,13 @@ def _col(c: str | Column) -> Column:
 
 
 def trimmed(c: str | Column) -> Column:
-    """The cell without surrounding whitespace; null stays null."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    """The cell without surrounding whitespace; null stays null.
+
+    Most cells have none: all of `WHITESPACE` sorts up to the space, so a look at both ends
+    spares them the far slower search for single characters.
+    """
+    c = _col(c)
+    return F.when((c > "!") & (F.right(c, F.lit(1)) > " "), c).otherwise(F.btrim(c, F.lit(WHITESPACE)))
 
 
 def blank(c: str | Column) -> Column:
