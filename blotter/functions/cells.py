@@ -28,7 +28,6 @@ TIME_SHAPE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}(?![\s\S])"
 CLOCK_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?![\s\S])"
 INT_SHAPE = r"^[+-]?[0-9]+(?![\s\S])"
 NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?(?![\s\S])"
-POINT_SHAPE = r"^\(\s*([^,()]+?)\s*,\s*([^,()]+?)\s*\)(?![\s\S])"
 
 
 def _col(c: str | Column) -> Column:
@@ -137,11 +136,11 @@ def parse_number(c: str | Column) -> Column:
 def parse_point(c: str | Column) -> Column:
     """`struct<lat, lon>` of a `(a, b)` cell holding two finite numbers, else null."""
     t = trimmed(c)
-    a = F.regexp_extract(t, POINT_SHAPE, 1)
-    b = F.regexp_extract(t, POINT_SHAPE, 2)
-    lat, lon = parse_number(a), parse_number(b)
+    inner = F.substring(t, F.lit(2), F.length(t) - 2)
+    a = F.substring_index(inner, ",", 1)
+    lat, lon = parse_number(a), parse_number(F.substring(inner, F.length(a) + 2, F.length(inner)))
     return F.when(
-        t.rlike(POINT_SHAPE) & lat.isNotNull() & lon.isNotNull(),
+        t.startswith("(") & t.endswith(")") & lat.isNotNull() & lon.isNotNull(),
         F.struct(lat.alias("lat"), lon.alias("lon")),
     )
 
