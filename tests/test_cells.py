@@ -99,3 +99,11 @@ def test_blank_and_trim(spark):
     df = spark.createDataFrame([(" a\t",), (" ",), (None,)], "v string")
     rows = df.select(C.trimmed("v"), C.blank("v"), C.clean_text("v")).collect()
     assert [tuple(r) for r in rows] == [("a", False, "a"), ("", True, None), (None, True, None)]
+
+
+def test_trimming_looks_at_both_ends(spark):
+    from blotter.functions.cells import trimmed
+
+    cells = {"a": "a", " a": "a", "a\n": "a", "\x0b a b\t": "a b", "!": "!", "! ": "!", "\x1fa ": "\x1fa", "é ": "é ", " ": "", "": "", None: None}
+    rows = spark.createDataFrame([(c,) for c in cells], "c string").select("c", trimmed("c").alias("t")).collect()
+    assert {r.c: r.t for r in rows} == cells
