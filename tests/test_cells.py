@@ -104,6 +104,6 @@ def test_blank_and_trim(spark):
 def test_trimming_looks_at_both_ends(spark):
     from blotter.functions.cells import trimmed
 
-    cells = {"a": "a", " a": "a", "a\n": "a", "\x0b a b\t": "a b", "!": "!", "! ": "!", "\x1fa ": "\x1fa", "é ": "é ", " ": "", "": "", None: None}
+    cells = {"a": "a", " a": "a", "a\n": "a", "\x0b a b\t": "a b", "!": "!", "! ": "!", "\x1fa ": "\x1fa", "\xe9\xa0": "\xe9\xa0", " ": "", "": "", None: None}
     rows = spark.createDataFrame([(c,) for c in cells], "c string").select("c", trimmed("c").alias("t")).collect()
     assert {r.c: r.t for r in rows} == cells
