@@ -17,6 +17,7 @@ from blotter.functions.cells import (
     blank, clean_text, good_date, parse_date, parse_int, parse_number, parse_point, parse_time,
     WHITESPACE,
 )
+from blotter.operators.recurrence import split_recurring
 
 
 def typed_columns(columns: list[str] = COMPLAINT_COLUMNS) -> list[Column]:
@@ -112,10 +113,11 @@ def filter_valid_instants(df: DataFrame, years: tuple[int, int] = YEARS) -> Data
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Drop exact copies of rows: equal in every column, null equal to null.
 
-    Spark deduplicates map-side before the shuffle, so a row repeated very
-    often costs one record per task.
+    Only rows whose hash recurs are compared as a whole; the others never leave their task. Spark
+    deduplicates map-side before the shuffle, so a row repeated very often costs one record per task.
     """
-    return df.dropDuplicates()
+    recurring, single = split_recurring(df, df.columns)
+    return recurring.dropDuplicates().union(single)
 
 
 def normalize_area(col: str | Column = "Area") -> Column:
