@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.columns import REPORT_DATE
+from blotter.operators.deliveries import latest_revisions
 from blotter.operators.prepare import distinct_rows
 from blotter.operators.recurrence import mark_known, row_hash, split_recurring
 
@@ -26,6 +27,11 @@ def test_distinct_rows_stay(single):
     assert stays_in_order(found) and found.count() == 4_000
 
 
+def test_complaints_without_revision_stay(single):
+    found = latest_revisions(single, "id")
+    assert stays_in_order(found) and found.count() == 4_000
+
+
 def test_equal_rows_of_deliveries_are_not_moved(single):
     known = single.where("id % 100 = 1").select(row_hash(single.columns).alias("hash"))
     marked = mark_known(single, row_hash(single.columns), known).where("_known")
