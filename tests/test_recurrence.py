@@ -32,6 +32,11 @@ def test_complaints_without_revision_stay(single):
     assert stays_in_order(found) and found.count() == 4_000
 
 
+def test_carried_cells_of_complaints_without_revision_stay(single):
+    found = latest_revisions(single.withColumn("before", F.struct("id")), "id", carry=("before",))
+    assert stays_in_order(found) and found.where("before.id = id").count() == 4_000
+
+
 def test_equal_rows_of_deliveries_are_not_moved(single):
     known = single.where("id % 100 = 1").select(row_hash(single.columns).alias("hash"))
     marked = mark_known(single, row_hash(single.columns), known).where("_known")
