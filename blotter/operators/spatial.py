@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from blotter.columns import CODE, ID, START_DATE
 from blotter.functions.cells import good_date, parse_int
+from blotter.operators.recurrence import mark_known, row_hash
 
 GRID_SCHEMA = "code int, ix int, iy int, partial double"
 
@@ -107,6 +108,26 @@ def located_incidents(df: DataFrame) -> DataFrame:
     return rows.dropna().groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
 
 
+def occupied_squares(quiet: DataFrame, places: DataFrame, side: int, days: int, feet: int) -> DataFrame:
+    """Incidents beside each square (cx, cy) and period around them that may hold places to compare.
+
+    Most squares around an incident are empty in a period. They are left out before anything is
+    shuffled, but for a few that share a mark with an occupied one.
+    """
+    around = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
+                                 for i in range(-2, 3) for j in range(-2, 3) for k in (-1, 0) if i or j]))
+    asked = quiet.select("code", "x", "y", "day", "id", "n", "cx", "cy", around.alias("step")).select(
+        "code", "x", "y", "day", "id", "n", (F.col("cx") + F.col("step.i")).alias("cx"), (F.col("cy") + F.col("step.j")).alias("cy"),
+        (F.floor(F.col("day") / days) + F.col("step.k")).alias("period"))
+
+    def gap(place: str, square: str) -> Column:
+        return F.greatest(F.col(square) * side - F.col(place), F.col(place) - F.col(square) * side - side + 1, F.lit(0))
+
+    asked = asked.where(gap("x", "cx") * gap("x", "cx") + gap("y", "cy") * gap("y", "cy") <= feet * feet)
+    square = row_hash(["code", "cx", "cy", "period"])
+    return mark_known(asked, square, places.select(square.alias("hash"))).where("_known").drop("_known")
+
+
 def near_repeats(incidents: DataFrame, days: int = 14, feet: int = 1_000) -> DataFrame:
     """Per code, how many incidents follow another one of the code within `days` and `feet`.
 
@@ -130,18 +151,9 @@ def near_repeats(incidents: DataFrame, days: int = 14, feet: int = 1_000) -> Dat
     seen = incidents.join(before("x", "y"), ["code", "x", "y", "day"]).join(before("cx", "cy"), ["code", "cx", "cy", "day"]).select(
         *incidents.columns, another(F.col("by_x.low"), F.col("by_x.high")).alias("same"), another(F.col("by_cx.low"), F.col("by_cx.high")).alias("near"))
 
-    around = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
-                                 for i in range(-2, 3) for j in range(-2, 3) for k in (-1, 0) if i or j]))
-    asked = seen.where(~F.col("near")).select("code", "x", "y", "day", "id", "n", "cx", "cy", around.alias("step")).select(
-        "code", "x", "y", "day", "id", "n", (F.col("cx") + F.col("step.i")).alias("cx"), (F.col("cy") + F.col("step.j")).alias("cy"),
-        (F.floor(F.col("day") / days) + F.col("step.k")).alias("period"))
-
-    def gap(place: str, square: str) -> Column:
-        return F.greatest(F.col(square) * side - F.col(place), F.col(place) - F.col(square) * side - side + 1, F.lit(0))
-
-    asked = asked.where(gap("x", "cx") * gap("x", "cx") + gap("y", "cy") * gap("y", "cy") <= feet * feet)
     places = incidents.groupBy("code", "cx", "cy", F.floor(F.col("day") / days).alias("period"), F.col("x").alias("px"), F.col("y").alias("py"),
                                F.col("day").alias("then")).agg(low, high)
+    asked = occupied_squares(seen.where(~F.col("near")), places, side, days, feet)
     far_x, far_y = F.col("x") - F.col("px"), F.col("y") - F.col("py")
     a, b = asked.alias("a"), places.alias("b")
     same_square = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("code", "cx", "cy", "period")]

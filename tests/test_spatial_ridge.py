@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from blotter.operators.ridge import kernel_ridge_fit
-from blotter.operators.spatial import density_grid
+from blotter.operators.spatial import density_grid, near_repeats, occupied_squares
 
 
 def test_density_matches_brute_force(spark):
@@ -53,3 +53,13 @@ def test_blockwise_ridge_equals_full_solve(spark, gamma):
     want = k @ np.linalg.solve(k + np.eye(n), y)
     assert len(got) == n
     assert np.abs(np.array([r["fitted"] for r in got]) - want).max() < 1e-8
+
+
+def test_only_occupied_squares_are_searched(spark):
+    # Made-up incidents: two in neighbouring squares, and many without any other around them.
+    rows = [(1, 690, 0, 100, 1, 1), (1, 720, 0, 105, 2, 1), *[(1, 50_000 * i, 50_000, 100, 10 + i, 1) for i in range(50)]]
+    incidents = spark.createDataFrame(rows, "code int, x bigint, y bigint, day int, id bigint, n bigint")
+    placed = incidents.selectExpr("*", "floor(x / 708) AS cx", "floor(y / 708) AS cy")
+    places = placed.selectExpr("code", "cx", "cy", "floor(day / 14) AS period").distinct()
+    assert {(r.id, r.cx) for r in occupied_squares(placed, places, 708, 14, 1_000).collect()} == {(1, 1), (2, 0)}
+    assert [tuple(r) for r in near_repeats(incidents).collect()] == [(1, 52, 1, 0, 1 / 52)]
