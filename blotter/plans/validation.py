@@ -83,7 +83,7 @@ def _split_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Store clean complaints and those with an INVALID cell apart, and return the ids of these with the failing columns."""
-    return _split_rows(spark, folder, "quarantined_complaints").where("rows = 'quarantined'").select(ID, "invalid_columns", "n_invalid")
+    return _split_rows(spark, folder, "split_complaints").where("rows = 'quarantined'").select(ID, "invalid_columns", "n_invalid")
 
 
 def quarantine_clean_rows(spark: SparkSession, folder: str) -> DataFrame:
