@@ -71,7 +71,8 @@ def seeds(docs: DataFrame) -> DataFrame:
                 at = np.zeros(0, np.int64)
                 if len(hashes) >= WINDOW:
                     windows = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)
-                    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+                    at = windows.argmin(axis=1) + np.arange(len(windows))  # in rising order, since the first least one is taken
+                    at = at[np.r_[True, at[1:] != at[:-1]]]
                     at = at[owner[at] == owner[at + SHINGLE_WORDS - 1]]
                     # A text that says the same over and over gives the same seed each time: one in SPARE_WORDS words is enough.
                     first = np.r_[True, (hashes[at[1:]] != hashes[at[:-1]]) | (owner[at[1:]] != owner[at[:-1]])][:len(at)]
@@ -473,26 +474,35 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                                              names=["key", "doc_id", "other_id", "start", "end", "words"])
 
     stretches = pairs.mapInArrow(run, schema).repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
-    return stretches.groupBy("key").applyInArrow(_join_stretches, schema)
+    return stretches.sortWithinPartitions("key", "start", "end", "words", "other_id").mapInArrow(_join_stretches, schema)
 
 
-def _join_stretches(table: pa.Table) -> pa.Table:
-    """Join a document's stretches that touch, whichever document they recur in, and keep those of LEAST_WORDS words."""
-    rows = sorted(zip(*(table.column(c).to_pylist() for c in ("start", "end", "words")), range(len(table))))
-    joined: list[list[int]] = []
-    for start, end, words, at in rows:
-        last = joined[-1] if joined else None
-        if last and start <= last[1] + 1:
-            if end > last[1]:
-                shared = (last[1] - start) / (end - start)
-                last[2] += round(words * (1 - max(0.0, shared)))
-                last[1] = end
-        else:
-            joined.append([start, end, words, at])
-    kept = [x for x in joined if x[2] >= LEAST_WORDS]
-    start, end, words, at = np.array(kept, np.int64).reshape(-1, 4).T
-    took = table.select(["key", "doc_id", "other_id"]).take(pa.array(at))
-    return pa.table([*took.columns, pa.array(start), pa.array(end), pa.array(words)], schema=table.schema)
+def _join_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join a document's stretches that touch, whichever document they recur in, and keep those of LEAST_WORDS words.
+
+    The stretches of a document come one after another, by their starts, so a task holds only the last one.
+    """
+    last: list | None = None
+    for batch in batches:
+        kept = []
+        for key, doc_id, other_id, start, end, words in zip(*(c.to_pylist() for c in batch.columns)):
+            if last and last[0] == key and start <= last[4] + 1:
+                if end > last[4]:
+                    shared = (last[4] - start) / (end - start)
+                    last[5] += round(words * (1 - max(0.0, shared)))
+                    last[4] = end
+                continue
+            if last and last[5] >= LEAST_WORDS:
+                kept.append(last)
+            last = [key, doc_id, other_id, start, end, words]
+        schema = batch.schema
+        yield _as_batch(kept, schema)
+    if last and last[5] >= LEAST_WORDS:
+        yield _as_batch([last], schema)
+
+
+def _as_batch(rows: list[list], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], f.type) for i, f in enumerate(schema)], schema=schema)
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

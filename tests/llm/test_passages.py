@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from blotter.llm.passages import align, chain_matches, repeated_passages, without_passages
+from blotter.llm.passages import _join_stretches, align, chain_matches, repeated_passages, without_passages
 
 
 def align_one(text, other):
@@ -130,3 +131,13 @@ def test_edited_copies_are_found(spark):
     found = {r.doc_id // 2 for r in repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     for case, (_, _, least) in enumerate(cases):
         assert sum(i // 500 == case for i in found) >= least, case
+
+
+def test_stretches_join_across_batches():
+    """Stretches of a document that come in several batches are one passage if they touch; short ones go."""
+    names = ["key", "doc_id", "other_id", "start", "end", "words"]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows]) for rows in (
+        [(1, 10, 20, 0, 100, 20), (1, 10, 21, 101, 200, 20)], [(1, 10, 22, 150, 250, 20), (1, 10, 20, 300, 400, 49)],
+        [(2, 11, 20, 300, 700, 60)])]
+    found = [tuple(row.values()) for batch in _join_stretches(iter(batches)) for row in batch.to_pylist()]
+    assert found == [(1, 10, 20, 0, 250, 50), (2, 11, 20, 300, 700, 60)]
