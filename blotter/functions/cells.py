@@ -6,9 +6,10 @@ and give each cell its base-type tag. They are plain Spark expressions, so
 they stay inside whole-stage code generation and never raise on dirty text:
 anything that does not have the expected shape becomes null.
 
-Shapes are checked with anchored regular expressions on the trimmed text
-before any number is read, and calendar days are checked arithmetically, so
-`02/30/2010` is no date and `1/5/2010` is none either.
+Shapes are checked with anchored regular expressions before any number is
+read, so `1/5/2010` is no date; `02/30/2010` is none either, since the calendar
+has no such day. An expression names its cell as few times as it can, because
+Spark works a cell out anew wherever a branch names it.
 """
 
 from __future__ import annotations
@@ -30,10 +31,23 @@ INT_SHAPE = r"^[+-]?[0-9]+(?![\s\S])"
 NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?(?![\s\S])"
 
 
+def _spaced(*shapes: str) -> str:
+    """A pattern of shapes that follow each other, with `WHITESPACE` allowed around each."""
+    return "^[ \\t-\\r]*" + "[ \\t-\\r]*".join(s.removeprefix("^").removesuffix(r"(?![\s\S])") for s in shapes) + r"[ \t-\r]*(?![\s\S])"
+
+
+SPACED_DATE, SPACED_CLOCK, SPACED_INT, SPACED_NUMBER = map(_spaced, (DATE_SHAPE, CLOCK_SHAPE, INT_SHAPE, NUMBER_SHAPE))
+SPACED_POINT = _spaced(r"\(", NUMBER_SHAPE, ",", NUMBER_SHAPE, r"\)")
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _bare(c: Column) -> Column:
+    return (c > "!") & (F.right(c, F.lit(1)) > " ")
+
+
 def trimmed(c: str | Column) -> Column:
     """The cell without surrounding whitespace; null stays null.
 
@@ -41,7 +55,7 @@ def trimmed(c: str | Column) -> Column:
     spares them the far slower search for single characters.
     """
     c = _col(c)
-    return F.when((c > "!") & (F.right(c, F.lit(1)) > " "), c).otherwise(F.btrim(c, F.lit(WHITESPACE)))
+    return F.when(_bare(c), c).otherwise(F.btrim(c, F.lit(WHITESPACE)))
 
 
 def blank(c: str | Column) -> Column:
@@ -52,35 +66,20 @@ def blank(c: str | Column) -> Column:
 
 def clean_text(c: str | Column) -> Column:
     """Trimmed text, with blank cells as null."""
-    t = trimmed(c)
-    return F.when(F.length(t) > 0, t)
+    c = _col(c)
+    t = F.btrim(c, F.lit(WHITESPACE))
+    return F.when(_bare(c), c).when(t != "", t)
 
 
 def _digits(t: Column, pos: int, length: int) -> Column:
     return F.substring(t, pos, length).try_cast("int")
 
 
-def _days_in_month(y: Column, m: Column) -> Column:
-    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-    return (
-        F.when(m.isin(4, 6, 9, 11), F.lit(30))
-        .when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .otherwise(F.lit(31))
-    )
-
-
 def _date_of(c: str | Column, years: tuple[int, int] | None) -> Column:
     t = trimmed(c)
-    m, d, y = _digits(t, 1, 2), _digits(t, 4, 2), _digits(t, 7, 4)
-    year_ok = (y >= 1) if years is None else y.between(years[0], years[1])
-    ok = (
-        t.rlike(DATE_SHAPE)
-        & year_ok
-        & m.between(1, 12)
-        & (d >= 1)
-        & (d <= _days_in_month(y, m))
-    )
-    return F.when(ok, F.make_date(y, m, d))
+    year_ok = ~t.endswith("/0000") if years is None else _digits(t, 7, 4).between(years[0], years[1])
+    iso = F.concat_ws("-", F.substring(t, 7, 4), F.substring(t, 1, 2), F.substring(t, 4, 2))
+    return F.when(_col(c).rlike(SPACED_DATE) & year_ok, iso.try_cast("date"))
 
 
 def parse_date(c: str | Column) -> Column:
@@ -110,18 +109,18 @@ def parse_time(c: str | Column) -> Column:
     """Seconds of the day of a `HH:mm:ss` cell, hour 00-23; `24:00:00` and other text give null."""
     t = trimmed(c)
     h, m, s = _digits(t, 1, 2), _digits(t, 4, 2), _digits(t, 7, 2)
-    ok = t.rlike(TIME_SHAPE) & (h <= 23) & (m <= 59) & (s <= 59)
-    return F.when(ok, h * 3600 + m * 60 + s)
+    return F.when(_col(c).rlike(SPACED_CLOCK), h * 3600 + m * 60 + s)
 
 
 def parse_int(c: str | Column, type_: str = "int") -> Column:
     """Integer of a cell holding an optional sign and digits only; null otherwise or on overflow."""
-    t = trimmed(c)
-    return F.when(t.rlike(INT_SHAPE), t.try_cast(type_))
+    c = _col(c)
+    return F.when(c.rlike(SPACED_INT), c.try_cast(type_))
 
 
 def _finite(x: Column) -> Column:
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    # The remainder by infinity is the number itself if it is finite, else no number; so it is read once.
+    return F.nanvl(x % F.lit(float("inf")), F.lit(None).cast("double"))
 
 
 def parse_number(c: str | Column) -> Column:
@@ -129,20 +128,16 @@ def parse_number(c: str | Column) -> Column:
 
     Text such as `inf`, `nan` or `1e999` is not a finite number and gives null.
     """
-    t = trimmed(c)
-    return F.when(t.rlike(NUMBER_SHAPE), _finite(t.try_cast("double")))
+    c = _col(c)
+    return F.when(c.rlike(SPACED_NUMBER), _finite(c.try_cast("double")))
 
 
 def parse_point(c: str | Column) -> Column:
     """`struct<lat, lon>` of a `(a, b)` cell holding two finite numbers, else null."""
-    t = trimmed(c)
-    inner = F.substring(t, F.lit(2), F.length(t) - 2)
-    a = F.substring_index(inner, ",", 1)
-    lat, lon = parse_number(a), parse_number(F.substring(inner, F.length(a) + 2, F.length(inner)))
-    return F.when(
-        t.startswith("(") & t.endswith(")") & lat.isNotNull() & lon.isNotNull(),
-        F.struct(lat.alias("lat"), lon.alias("lon")),
-    )
+    c = _col(c)
+    lat = _finite(F.substring_index(F.substring_index(c, ",", 1), "(", -1).try_cast("double"))
+    lon = _finite(F.substring_index(F.substring_index(c, ",", -1), ")", 1).try_cast("double"))
+    return F.when(c.rlike(SPACED_POINT) & lat.isNotNull() & lon.isNotNull(), F.struct(lat.alias("lat"), lon.alias("lon")))
 
 
 def is_integral(x: Column) -> Column:

@@ -107,3 +107,23 @@ def test_trimming_looks_at_both_ends(spark):
     cells = {"a": "a", " a": "a", "a\n": "a", "\x0b a b\t": "a b", "!": "!", "! ": "!", "\x1fa ": "\x1fa", "\xe9\xa0": "\xe9\xa0", " ": "", "": "", None: None}
     rows = spark.createDataFrame([(c,) for c in cells], "c string").select("c", trimmed("c").alias("t")).collect()
     assert {r.c: r.t for r in rows} == cells
+
+
+@pytest.mark.parametrize("read,text,want", [
+    (C.parse_number, "\t-7.5e1\r", -75.0), (C.parse_number, "1d", None), (C.parse_number, "0x1p3", None), (C.parse_number, "1e999", None),
+    (C.parse_number, "7\x01", None), (C.parse_number, "-0", -0.0), (C.parse_int, " +007\n", 7), (C.parse_int, "7\x01", None),
+    (C.parse_int, "99999999999", None), (C.parse_int, "1 2", None), (C.clean_text, " \v", None), (C.clean_text, "\na b ", "a b"),
+    (C.parse_point, " ( 40.5 ,\t-73.9 ) ", (40.5, -73.9)), (C.parse_point, "(1e999, 2)", None), (C.parse_point, "(1, 2, 3)", None),
+    (C.parse_point, "((1, 2))", None), (C.parse_date, "\t01/31/2010\n", dt.date(2010, 1, 31)), (C.parse_date, "01/31/2010 1", None),
+])
+def test_cells_between_white_space(spark, read, text, want):
+    """Odd cells made up for the test: white space around them is no part of them, any other character is."""
+    assert spark.createDataFrame([(text,)], "v string").select(read("v")).first()[0] == want
+
+
+@pytest.mark.parametrize("read,most", [
+    (C.parse_date, 17), (C.parse_time, 13), (C.parse_int, 2), (C.parse_number, 2), (C.parse_point, 5), (C.clean_text, 5),
+])
+def test_a_cell_is_named_few_times(read, most, spark):
+    """Spark works a cell out wherever an expression names it, so the time of typing a table grows with these."""
+    assert str(read("raw_cell")).count("raw_cell") <= most
